@@ -119,6 +119,10 @@ def items(parsed: DataFrame) -> DataFrame:
     return out
 
 
+def _equals(value: str):
+    return lambda x: x == F.lit(value)
+
+
 def reason_counts(parsed: DataFrame) -> DataFrame:
     """Failures per (response_id, reason), counted inside each response row.
 
@@ -139,7 +143,7 @@ def reason_counts(parsed: DataFrame) -> DataFrame:
     bad_keys = F.size(F.filter(entries, lambda e: ff.parse_date_key(e["key"]).isNull()))
     per_reason = [F.struct(F.lit("bad_date_key").alias("reason"), bad_keys.alias("failures"))]
     for r in ff.ITEM_REASONS[1:]:
-        n = F.size(F.filter(object_reasons, lambda x, r=r: x == F.lit(r)))
+        n = F.size(F.filter(object_reasons, _equals(r)))
         per_reason.append(F.struct(F.lit(r).alias("reason"), n.alias("failures")))
     counts = F.when(
         F.col("reason").isNotNull(),
@@ -149,3 +153,29 @@ def reason_counts(parsed: DataFrame) -> DataFrame:
     return drop_copies(exploded, ["response_id", "reason"]).select(
         "response_id", "reason", F.col("failures").cast("long").alias("failures")
     )
+
+
+def accepted_days(parsed: DataFrame) -> DataFrame:
+    """One row per date key of every accepted response, copies counted once:
+    response_id, requested_at, date_pos, searching_date, objects (list length)."""
+    days = parsed.filter("accepted").select(
+        "response_id",
+        "requested_at",
+        F.posexplode("neo").alias("date_pos", "date_key", "objects"),
+    )
+    days = days.select(
+        "response_id",
+        "requested_at",
+        "date_pos",
+        ff.parse_date_key(F.col("date_key")).alias("searching_date"),
+        F.when(F.col("objects").isNull(), F.lit(0)).otherwise(F.size("objects"))
+        .cast("long").alias("objects"),
+    )
+    return drop_copies(days, ["response_id", "date_pos"])
+
+
+def response_outcomes(parsed: DataFrame) -> DataFrame:
+    """One row per response_id: the response columns, whole-response reason and accepted."""
+    return drop_copies(
+        parsed.select(*RESPONSE_COLUMNS, "reason", "accepted"), ["response_id"]
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs that write (landing, export, the store, streaming checkpoints) put their
-    files under it, so they survive the loss of an executor.
+    files under it, so they survive the loss of an executor. Only a local session
+    without the setting gets a fresh temporary folder of its own; a cluster session
+    must name a shared folder.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        base = tempfile.mkdtemp(prefix="feedflow-")
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 

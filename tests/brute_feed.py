@@ -150,3 +150,60 @@ def same_double(a, b):
     if math.isnan(a) or math.isnan(b):
         return math.isnan(a) and math.isnan(b)
     return a == b
+
+
+def accepted_responses(rows):
+    """(response row, neo map) for every accepted response, one per response_id."""
+    out = []
+    for r in distinct_responses(rows):
+        its = list(items(r["response_id"], r["http_status"], r["body"]))
+        if all(i[3] is None for i in its):
+            out.append((r, json.loads(r["body"])["near_earth_objects"]))
+    return out
+
+
+def reason_counts(rows):
+    counts = {}
+    for r in distinct_responses(rows):
+        for _dpos, _key, _opos, reason, _row in items(r["response_id"], r["http_status"], r["body"]):
+            if reason:
+                counts[(r["response_id"], reason)] = counts.get((r["response_id"], reason), 0) + 1
+    return counts
+
+
+def latest_per_date(rows):
+    best, carriers = {}, {}
+    for r, neo in accepted_responses(rows):
+        for dpos, (key, objs) in enumerate(neo.items()):
+            day = parse_date_key(key)
+            carriers.setdefault(day, set()).add(r["response_id"])
+            cand = (r["requested_at"], r["response_id"], dpos, len(objs or []))
+            if day not in best or cand > best[day]:
+                best[day] = cand
+    return {d: (b[1], len(carriers[d]), b[3]) for d, b in best.items()}
+
+
+def window_scan(rows, start, end):
+    best = {}
+    for r, neo in accepted_responses(rows):
+        for dpos, (key, objs) in enumerate(neo.items()):
+            day = parse_date_key(key)
+            if not (start <= day <= end):
+                continue
+            cand = (r["requested_at"], r["response_id"], dpos, objs or [])
+            if day not in best or cand[:3] > best[day][:3]:
+                best[day] = cand
+    out = set()
+    for day, (_t, rid, _dpos, objs) in best.items():
+        for opos, o in enumerate(objs):
+            out.add((day, opos, rid, to_long(o.get("id"))))
+    return out
+
+
+def coverage_gaps(rows):
+    days = sorted({parse_date_key(k) for _r, neo in accepted_responses(rows) for k in neo})
+    gaps = set()
+    for a, b in zip(days, days[1:]):
+        if (b - a).days > 1:
+            gaps.add((a + dt.timedelta(days=1), b - dt.timedelta(days=1), (b - a).days - 1))
+    return gaps
