@@ -33,3 +33,30 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
         *[F.col("_last")[c].alias(c) for c in order],
         *[F.col("_last._row")[c].alias(c) for c in payload],
     ).select(*df.columns)
+
+# Largest number of repeated keys sent to every task as a broadcast set.
+REPEATED_KEYS_BROADCAST_MAX = 1_000_000
+
+
+def drop_copies_wide(df: DataFrame, keys: Sequence[str], max_broadcast: int = REPEATED_KEYS_BROADCAST_MAX) -> DataFrame:
+    """``drop_copies`` for rows with large payloads (such as response bodies).
+
+    Only the key columns are shuffled to find keys that occur more than once. When
+    that set is small enough to broadcast (checked by counting it), rows with a
+    unique key pass through untouched and only the repeated ones are de-duplicated,
+    copies collapsing map-side first. Otherwise every row goes through the
+    de-duplicating aggregation.
+    """
+    keys = list(keys)
+    repeated = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 1").select(*keys)
+    )
+    n = repeated.limit(max_broadcast + 1).count()
+    if n == 0:
+        return df
+    if n > max_broadcast:
+        return df.dropDuplicates(keys)
+    tagged = df.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), keys, "left")
+    single = tagged.filter(F.col("_repeated").isNull()).drop("_repeated")
+    multi = tagged.filter(F.col("_repeated")).drop("_repeated").dropDuplicates(keys)
+    return single.unionByName(multi).select(*df.columns)

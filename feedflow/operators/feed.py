@@ -2,9 +2,8 @@
 
 Every response is parsed once against the declared schema. Whether a response is
 accepted is decided inside its own row with higher-order functions over the date map,
-so validation needs no shuffle. Landed copies of one response (equal response_id) are
-identical, so they are removed after flattening, on the small flat rows, instead of
-shuffling the large bodies.
+so validation and flattening need no shuffle. Landed copies of one response (equal
+response_id) are identical; they are removed before parsing by shuffling only the ids.
 """
 
 from __future__ import annotations
@@ -13,15 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.functions import feed as ff
-from feedflow.operators.dedupe import drop_copies
+from feedflow.operators.dedupe import drop_copies_wide
 
 RESPONSE_COLUMNS = ("response_id", "requested_at", "start_date", "end_date", "http_status")
 FLAT_KEY = ("response_id", "date_pos", "object_pos")
 
 
-def parse_responses(feed: DataFrame) -> DataFrame:
-    """One row per landed row: the response columns, the whole-response ``reason``
-    (null if the date map is usable), the parsed map ``neo`` and ``accepted``."""
+def parse_responses(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per response: the response columns, the whole-response ``reason``
+    (null if the date map is usable), the parsed map ``neo`` and ``accepted``.
+
+    With ``dedupe``, landed copies of a response (equal response_id) are removed
+    first, without shuffling the bodies (see ``drop_copies_wide``); a stream removes
+    them with its own state and passes ``dedupe=False``.
+    """
+    if dedupe:
+        feed = drop_copies_wide(feed, ["response_id"])
     doc = ff.parse_envelope(F.col("body"), F.col("http_status"))
     parsed = feed.select(*RESPONSE_COLUMNS, "body", doc.alias("doc"))
     reason = ff.response_reason(F.col("http_status"), F.col("doc"), F.col("body"))
@@ -36,7 +42,7 @@ def parse_responses(feed: DataFrame) -> DataFrame:
 
 
 def flatten_accepted(parsed: DataFrame, keep_order: bool = False) -> DataFrame:
-    """One row per object of every accepted response, copies of a response counted once.
+    """One row per object of every accepted response of ``parsed``.
 
     Columns: response_id, date_pos, object_pos, the eight approach columns and, with
     ``keep_order``, requested_at (the fetch time, which orders rows across responses).
@@ -60,7 +66,6 @@ def flatten_accepted(parsed: DataFrame, keep_order: bool = False) -> DataFrame:
         "object_pos",
         *ff.approach_columns(F.col("o"), F.col("date_key")),
     )
-    flat = drop_copies(flat, FLAT_KEY)
     cols = list(FLAT_KEY) + list(ff.APPROACH_COLUMNS)
     if keep_order:
         cols = ["requested_at"] + cols
@@ -126,8 +131,8 @@ def _equals(value: str):
 def reason_counts(parsed: DataFrame) -> DataFrame:
     """Failures per (response_id, reason), counted inside each response row.
 
-    Each failing item counts once, under its first reason. Copies of a response give
-    identical rows and are collapsed map-side. Accepted responses give no rows.
+    Each failing item counts once, under its first reason. Accepted responses give
+    no rows.
     """
     entries = F.map_entries(F.col("neo"))
     good_days = F.filter(entries, lambda e: ff.parse_date_key(e["key"]).isNotNull())
@@ -150,14 +155,14 @@ def reason_counts(parsed: DataFrame) -> DataFrame:
         F.array(F.struct(F.col("reason").alias("reason"), F.lit(1).alias("failures"))),
     ).otherwise(F.array(*per_reason))
     exploded = parsed.select("response_id", F.inline(counts)).filter("failures > 0")
-    return drop_copies(exploded, ["response_id", "reason"]).select(
+    return exploded.select(
         "response_id", "reason", F.col("failures").cast("long").alias("failures")
     )
 
 
 def accepted_days(parsed: DataFrame) -> DataFrame:
-    """One row per date key of every accepted response, copies counted once:
-    response_id, requested_at, date_pos, searching_date, objects (list length)."""
+    """One row per date key of every accepted response: response_id, requested_at,
+    date_pos, searching_date, objects (list length)."""
     days = parsed.filter("accepted").select(
         "response_id",
         "requested_at",
@@ -171,11 +176,9 @@ def accepted_days(parsed: DataFrame) -> DataFrame:
         F.when(F.col("objects").isNull(), F.lit(0)).otherwise(F.size("objects"))
         .cast("long").alias("objects"),
     )
-    return drop_copies(days, ["response_id", "date_pos"])
+    return days
 
 
 def response_outcomes(parsed: DataFrame) -> DataFrame:
-    """One row per response_id: the response columns, whole-response reason and accepted."""
-    return drop_copies(
-        parsed.select(*RESPONSE_COLUMNS, "reason", "accepted"), ["response_id"]
-    )
+    """One row per response: the response columns, whole-response reason and accepted."""
+    return parsed.select(*RESPONSE_COLUMNS, "reason", "accepted")
