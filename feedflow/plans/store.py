@@ -40,11 +40,6 @@ def create_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.create_table(spark, location)
 
 
-def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the stored approach table by name."""
-    return read_table(spark, tables_dir, APPROACHES).select(*store.COLUMNS)
-
-
 def upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all staged batches into the store by key, in ascending batch order, last
     row per key winning; invalid batches are rejected whole. Only the dates the

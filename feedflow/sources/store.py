@@ -128,3 +128,26 @@ def range_layout(spark: SparkSession, source: DataFrame, location: str) -> DataF
         .parquet(location)
     )
     return read_store(spark, location)
+
+
+def clear_partitions(spark: SparkSession, location: str, dates: list) -> None:
+    """Empty the given date partitions of the store (static partition overwrite with no
+    rows), for dates whose every row was withdrawn. Other dates are untouched."""
+    import uuid
+
+    if not dates:
+        return
+    name = f"feedflow_store_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {name} ({STORE_DDL}) USING parquet PARTITIONED BY ({PARTITION}) "
+              f"LOCATION '{location}'")
+    try:
+        nulls = ", ".join(
+            f"CAST(NULL AS {t.split()[1]})" for t in STORE_DDL.split(", ") if not t.startswith(PARTITION)
+        )
+        for d in dates:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = DATE'{d.isoformat()}') "
+                f"SELECT {nulls} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
