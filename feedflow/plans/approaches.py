@@ -386,3 +386,44 @@ SELECT searching_date, new_objects,
 FROM n
 """
 
+
+
+QUANTILES = (0.5, 0.9, 0.99)
+# Relative rank error of the quantile summaries: 1 / accuracy.
+QUANTILE_ACCURACY = 10_000
+
+
+def velocity_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of stored velocities (NaN left out).
+
+    Each value is an input value whose rank is within n / 10,000 of the exact one;
+    the summaries are built per task and merged, so no task sees all values.
+    """
+    v = F.col("relative_velocity_km_sec")
+    df = _approaches(spark, tables_dir).filter(is_value(v))
+    q = df.agg(F.percentile_approx(v, list(QUANTILES), QUANTILE_ACCURACY).alias("v"))
+    pairs = F.arrays_zip(F.array(*[F.lit(x) for x in QUANTILES]).alias("q"), F.col("v").alias("value"))
+    return q.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col("value").cast("double"))
+
+
+# Months whose estimate is below this are counted exactly (cheap: they are small).
+EXACT_BELOW = 1_000
+
+
+def distinct_objects_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct objects per month (HyperLogLog++, 1% standard error).
+
+    Months whose estimate is under 1,000 are recounted exactly, so small counts are
+    always right; only those months' (month, id) pairs are shuffled for it.
+    """
+    df = _approaches(spark, tables_dir).select(
+        F.date_format("searching_date", "yyyy-MM").alias("month"), "id"
+    )
+    est = df.groupBy("month").agg(F.approx_count_distinct("id", 0.01).alias("est"))
+    small = est.filter(F.col("est") < EXACT_BELOW).select("month")
+    exact = df.join(F.broadcast(small), "month", "left_semi").groupBy("month").agg(
+        F.count_distinct("id").alias("exact")
+    )
+    return est.join(exact, "month", "left").select(
+        "month", F.coalesce("exact", "est").cast("long").alias("objects")
+    )
