@@ -38,14 +38,27 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 REPEATED_KEYS_BROADCAST_MAX = 1_000_000
 
 
+def _file_positions(df: DataFrame):
+    """(file path, row index) of every row when ``df`` reads Parquet files directly."""
+    try:
+        return F.col("_metadata.file_path"), F.col("_metadata.row_index"), df.select(
+            "_metadata.file_path", "_metadata.row_index"
+        )
+    except Exception:
+        return None
+
+
 def drop_copies_wide(df: DataFrame, keys: Sequence[str], max_broadcast: int = REPEATED_KEYS_BROADCAST_MAX) -> DataFrame:
     """``drop_copies`` for rows with large payloads (such as response bodies).
 
-    Only the key columns are shuffled to find keys that occur more than once. When
-    that set is small enough to broadcast (checked by counting it), rows with a
-    unique key pass through untouched and only the repeated ones are de-duplicated,
-    copies collapsing map-side first. Otherwise every row goes through the
-    de-duplicating aggregation.
+    Only the key columns are shuffled to find keys that occur more than once; that
+    set is broadcast once its size is checked by counting it. Rows with a unique key
+    pass through untouched. For a repeated key, when the rows come straight from
+    Parquet files, the copy at the smallest (file, row index) is chosen from the key
+    and position columns alone and joined back by broadcast, so no payload is
+    shuffled; for other inputs the repeated rows go through a de-duplicating
+    aggregation, copies collapsing in each task before the shuffle. A repeated-key
+    set too large to broadcast sends every row through that aggregation.
     """
     keys = list(keys)
     repeated = (
@@ -56,6 +69,18 @@ def drop_copies_wide(df: DataFrame, keys: Sequence[str], max_broadcast: int = RE
         return df
     if n > max_broadcast:
         return df.dropDuplicates(keys)
+    positions = _file_positions(df)
+    if positions is not None:
+        path, index, _probe = positions
+        located = df.select("*", F.struct(path.alias("f"), index.alias("i")).alias("_at"))
+        first = (
+            located.join(F.broadcast(repeated), keys, "left_semi")
+            .groupBy(*keys)
+            .agg(F.min("_at").alias("_keep"))
+        )
+        tagged = located.join(F.broadcast(first), keys, "left")
+        kept = tagged.filter(F.col("_keep").isNull() | (F.col("_at") == F.col("_keep")))
+        return kept.select(*df.columns)
     tagged = df.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), keys, "left")
     single = tagged.filter(F.col("_repeated").isNull()).drop("_repeated")
     multi = tagged.filter(F.col("_repeated")).drop("_repeated").dropDuplicates(keys)

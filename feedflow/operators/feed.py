@@ -47,10 +47,12 @@ def flatten_accepted(parsed: DataFrame, keep_order: bool = False) -> DataFrame:
     Columns: response_id, date_pos, object_pos, the eight approach columns and, with
     ``keep_order``, requested_at (the fetch time, which orders rows across responses).
     """
-    days = parsed.filter("accepted").select(
+    # Explode the map of accepted responses only. A filter on ``accepted`` would be
+    # pushed below the parse and make Spark parse every body twice.
+    days = parsed.select(
         "response_id",
         "requested_at",
-        F.posexplode("neo").alias("date_pos", "date_key", "objects"),
+        F.posexplode(F.when(F.col("accepted"), F.col("neo"))).alias("date_pos", "date_key", "objects"),
     )
     objects = days.select(
         "response_id",
@@ -77,53 +79,6 @@ def flatten_feed(feed: DataFrame, keep_order: bool = False) -> DataFrame:
     return flatten_accepted(parse_responses(feed), keep_order)
 
 
-def items(parsed: DataFrame) -> DataFrame:
-    """One row per validated item of every response, valid or not.
-
-    A whole-response failure is one item with null date_key and object_pos. A date
-    key that is not a date is one item with null object_pos; its objects are not
-    checked. Every object under a good key is one item. Columns: response_id,
-    date_pos, date_key, object_pos, reason (null when valid), and the approach
-    columns for valid objects.
-    """
-    whole = parsed.filter("reason is not null").select(
-        "response_id",
-        F.lit(None).cast("int").alias("date_pos"),
-        F.lit(None).cast("string").alias("date_key"),
-        F.lit(None).cast("int").alias("object_pos"),
-        "reason",
-        F.lit(None).alias("o"),
-    )
-    days = parsed.filter("reason is null").select(
-        "response_id", F.posexplode("neo").alias("date_pos", "date_key", "objects")
-    )
-    bad_keys = days.filter(ff.parse_date_key(F.col("date_key")).isNull()).select(
-        "response_id",
-        "date_pos",
-        "date_key",
-        F.lit(None).cast("int").alias("object_pos"),
-        F.lit("bad_date_key").alias("reason"),
-        F.lit(None).alias("o"),
-    )
-    objects = days.filter(ff.parse_date_key(F.col("date_key")).isNotNull()).select(
-        "response_id",
-        "date_pos",
-        "date_key",
-        F.posexplode("objects").alias("object_pos", "o"),
-    )
-    objects = objects.select(
-        "response_id", "date_pos", "date_key", "object_pos",
-        ff.object_reason(F.col("o")).alias("reason"), "o",
-    )
-    typed_o = objects.schema["o"].dataType
-    out = (
-        whole.withColumn("o", F.col("o").cast(typed_o))
-        .unionByName(bad_keys.withColumn("o", F.col("o").cast(typed_o)))
-        .unionByName(objects)
-    )
-    return out
-
-
 def _equals(value: str):
     return lambda x: x == F.lit(value)
 
@@ -163,10 +118,10 @@ def reason_counts(parsed: DataFrame) -> DataFrame:
 def accepted_days(parsed: DataFrame) -> DataFrame:
     """One row per date key of every accepted response: response_id, requested_at,
     date_pos, searching_date, objects (list length)."""
-    days = parsed.filter("accepted").select(
+    days = parsed.select(
         "response_id",
         "requested_at",
-        F.posexplode("neo").alias("date_pos", "date_key", "objects"),
+        F.posexplode(F.when(F.col("accepted"), F.col("neo"))).alias("date_pos", "date_key", "objects"),
     )
     days = days.select(
         "response_id",

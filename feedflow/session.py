@@ -8,8 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and partition counts
-# from measured stage sizes, and the session time zone keeps dates stable.
+# from measured stage sizes, and the session time zone keeps dates stable. Listing a
+# date-partitioned store starts one task per folder by default (up to 10,000); a
+# moderate cap lists thousands of dates in a few tasks.
 RECOMMENDED_CONF = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

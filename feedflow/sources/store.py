@@ -32,6 +32,13 @@ PARTITION = "searching_date"
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a store is at ``location``: its commit marker is there (a cheap check
+    that lists no partitions), or, for a table written elsewhere, it reads."""
+    try:
+        spark.read.text(f"{location}/_SUCCESS")
+        return True
+    except AnalysisException:
+        pass
     try:
         spark.read.schema(STORE_DDL).parquet(location)
         return True
@@ -95,8 +102,23 @@ def dates_of(df: DataFrame) -> list:
 
 
 def partitions(spark: SparkSession, location: str, dates: list) -> DataFrame:
-    """Store rows of the given dates only; the literal list prunes the partitions."""
-    return read_store(spark, location).filter(F.col(PARTITION).isin(dates))
+    """Store rows of the given dates only. The dates become one glob over their folders,
+    so only those partitions are listed and read; dates without a folder give no rows."""
+    folders = sorted({_partition_value(d) for d in dates})
+    empty = spark.createDataFrame([], STORE_DDL)
+    if not folders:
+        return empty
+    pattern = f"{location}/{PARTITION}={{{','.join(folders)}}}"
+    try:
+        rows = spark.read.schema(STORE_DDL).option("basePath", location).parquet(pattern)
+    except AnalysisException:
+        return empty
+    return rows.select(*COLUMNS).filter(F.col(PARTITION).isin(dates))
+
+
+def _partition_value(d) -> str:
+    """The folder value Spark writes for a partition date (null dates have their own)."""
+    return "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
 
 
 def upsert_rows(spark: SparkSession, location: str, new_rows: DataFrame, staging: str) -> list:
