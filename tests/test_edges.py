@@ -187,3 +187,19 @@ def test_select_names_half_open_ranges(spark, tmp_path):
     right = approaches.select_names(spark, d, "2021-04-01", "2022-01-01").count()
     whole = approaches.select_names(spark, d, "2020-01-01", "2022-01-01").count()
     assert left + right == whole
+
+
+def test_object_with_wrong_json_type_is_a_missing_path(spark, tmp_path):
+    fmap = small_feed_map()
+    fmap["2024-01-02"][0]["estimated_diameter"] = "large"
+    d = feed_dir(spark, tmp_path, body(fmap))
+    assert [(r.reason, r.failures) for r in feed.strict_batch(spark, d).collect()] == [("missing_path", 1)]
+    assert feed.flatten_feed(spark, d).count() == 0
+
+
+def test_two_keys_for_one_date_keep_their_positions(spark, tmp_path):
+    raw = ('{"near_earth_objects": {"2024-1-5": [' + json.dumps(approach(1, "5")) + '], "2024-01-05": ['
+           + json.dumps(approach(2, "6")) + "]}}")
+    d = feed_dir(spark, tmp_path, raw)
+    got = sorted((r.date_pos, r.id, r.searching_date) for r in feed.flatten_feed(spark, d).collect())
+    assert got == [(0, 1, dt.date(2024, 1, 5)), (1, 2, dt.date(2024, 1, 5))]
