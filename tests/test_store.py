@@ -9,7 +9,7 @@ import compare
 from feedflow.operators import merge
 from feedflow.plans import store as store_jobs
 from feedflow.sources import store
-from tables import APPROACH_DDL, write_tables
+from tables import APPROACH_DDL
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
