@@ -3,7 +3,9 @@ bands, rankings and per-object histories.
 
 Each job is declared with the DataFrame API so that Catalyst pushes filters and
 column selections into the Parquet scan. Some jobs carry a DuckDB statement of the
-same result (``*_SQL``), which the tests use as an independent check.
+same result (``*_SQL``), which the tests use as an independent check. Those
+statements recognise NaN by its text form ('nan'): DuckDB's isnan() misses NaN read
+from Parquet when the query also filters another column.
 """
 
 from __future__ import annotations
@@ -89,7 +91,7 @@ def global_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 GLOBAL_MAX_SQL = """
-SELECT max(estimated_diameter_max_km) FILTER (WHERE NOT isnan(estimated_diameter_max_km))
+SELECT max(estimated_diameter_max_km) FILTER (WHERE NOT (CAST(estimated_diameter_max_km AS VARCHAR) LIKE '%nan'))
        AS max_estimated_diameter_km
 FROM neo_approaches
 """
@@ -104,7 +106,7 @@ ROWS_AT_MAX_SQL = """
 SELECT * FROM neo_approaches
 WHERE estimated_diameter_max_km = (
   SELECT max(estimated_diameter_max_km) FROM neo_approaches
-  WHERE NOT isnan(estimated_diameter_max_km))
+  WHERE NOT (CAST(estimated_diameter_max_km AS VARCHAR) LIKE '%nan'))
 """
 
 
@@ -120,14 +122,14 @@ WITH ranked AS (
          row_number() OVER (PARTITION BY searching_date
                             ORDER BY estimated_diameter_max_km DESC, id) AS rn
   FROM neo_approaches
-  WHERE estimated_diameter_max_km IS NOT NULL AND NOT isnan(estimated_diameter_max_km)
+  WHERE estimated_diameter_max_km IS NOT NULL AND NOT (CAST(estimated_diameter_max_km AS VARCHAR) LIKE '%nan')
 ), agg AS (
   SELECT searching_date,
          CAST(count(*) FILTER (WHERE is_potentially_hazardous_asteroid) AS BIGINT)
            AS potentially_hazardous_count,
          min(miss_distance_km / relative_velocity_km_sec) FILTER (
-           WHERE relative_velocity_km_sec > 0 AND NOT isnan(relative_velocity_km_sec)
-             AND NOT isnan(miss_distance_km)) / 3600 AS min_collision_hours
+           WHERE relative_velocity_km_sec > 0 AND NOT (CAST(relative_velocity_km_sec AS VARCHAR) LIKE '%nan')
+             AND NOT (CAST(miss_distance_km AS VARCHAR) LIKE '%nan')) / 3600 AS min_collision_hours
   FROM neo_approaches GROUP BY searching_date
 )
 SELECT a.searching_date, a.potentially_hazardous_count,
@@ -168,7 +170,7 @@ SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY miss_distance_km, id, searching_date) AS INTEGER) AS rank,
          id, searching_date, name, miss_distance_km
   FROM neo_approaches
-  WHERE miss_distance_km IS NOT NULL AND NOT isnan(miss_distance_km))
+  WHERE miss_distance_km IS NOT NULL AND NOT (CAST(miss_distance_km AS VARCHAR) LIKE '%nan'))
 WHERE rank <= 100
 """
 
@@ -187,7 +189,7 @@ SELECT * FROM (
               AS INTEGER) AS rank,
          id, searching_date, name, relative_velocity_km_sec
   FROM neo_approaches
-  WHERE relative_velocity_km_sec IS NOT NULL AND NOT isnan(relative_velocity_km_sec))
+  WHERE relative_velocity_km_sec IS NOT NULL AND NOT (CAST(relative_velocity_km_sec AS VARCHAR) LIKE '%nan'))
 WHERE rank <= 100
 """
 
@@ -206,8 +208,8 @@ def min_collision_hours_per_object(spark: SparkSession, tables_dir: str) -> Data
 MIN_COLLISION_HOURS_PER_OBJECT_SQL = """
 SELECT id, count(*) AS approaches,
        min(miss_distance_km / relative_velocity_km_sec) FILTER (
-         WHERE relative_velocity_km_sec > 0 AND NOT isnan(relative_velocity_km_sec)
-           AND NOT isnan(miss_distance_km)) / 3600 AS min_collision_hours
+         WHERE relative_velocity_km_sec > 0 AND NOT (CAST(relative_velocity_km_sec AS VARCHAR) LIKE '%nan')
+           AND NOT (CAST(miss_distance_km AS VARCHAR) LIKE '%nan')) / 3600 AS min_collision_hours
 FROM neo_approaches GROUP BY id
 """
 
@@ -242,7 +244,7 @@ def diameter_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DIAMETER_BAND_COUNTS_SQL = """
 SELECT band, approaches, hazardous, hazardous / approaches AS hazardous_share FROM (
-  SELECT CASE WHEN estimated_diameter_max_km > 0 AND NOT isnan(estimated_diameter_max_km)
+  SELECT CASE WHEN estimated_diameter_max_km > 0 AND NOT (CAST(estimated_diameter_max_km AS VARCHAR) LIKE '%nan')
               THEN CAST(floor(log10(estimated_diameter_max_km)) AS INTEGER) END AS band,
          count(*) AS approaches,
          CAST(count(*) FILTER (WHERE is_potentially_hazardous_asteroid) AS BIGINT) AS hazardous
@@ -262,7 +264,7 @@ def distance_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DISTANCE_BAND_COUNTS_SQL = """
-SELECT CASE WHEN NOT isnan(miss_distance_km)
+SELECT CASE WHEN NOT (CAST(miss_distance_km AS VARCHAR) LIKE '%nan')
             THEN CAST(floor(miss_distance_km / 5000000.0) * 5000000.0 AS DOUBLE) END AS band_start_km,
        count(*) AS approaches
 FROM neo_approaches GROUP BY 1
@@ -285,9 +287,9 @@ def hazard_share_by_size_and_speed(spark: SparkSession, tables_dir: str) -> Data
 
 HAZARD_SHARE_BY_SIZE_AND_SPEED_SQL = """
 SELECT band, speed_band, approaches, hazardous, hazardous / approaches AS share FROM (
-  SELECT CASE WHEN estimated_diameter_max_km > 0 AND NOT isnan(estimated_diameter_max_km)
+  SELECT CASE WHEN estimated_diameter_max_km > 0 AND NOT (CAST(estimated_diameter_max_km AS VARCHAR) LIKE '%nan')
               THEN CAST(floor(log10(estimated_diameter_max_km)) AS INTEGER) END AS band,
-         CASE WHEN NOT isnan(relative_velocity_km_sec)
+         CASE WHEN NOT (CAST(relative_velocity_km_sec AS VARCHAR) LIKE '%nan')
               THEN CAST(floor(relative_velocity_km_sec / 10) * 10 AS INTEGER) END AS speed_band,
          count(*) AS approaches,
          CAST(count(*) FILTER (WHERE is_potentially_hazardous_asteroid) AS BIGINT) AS hazardous
@@ -332,7 +334,7 @@ def object_rank_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 OBJECT_RANK_BY_SIZE_SQL = """
 WITH s AS (
-  SELECT id, max(estimated_diameter_max_km) FILTER (WHERE NOT isnan(estimated_diameter_max_km)) AS size
+  SELECT id, max(estimated_diameter_max_km) FILTER (WHERE NOT (CAST(estimated_diameter_max_km AS VARCHAR) LIKE '%nan')) AS size
   FROM neo_approaches GROUP BY id)
 SELECT id, size, CAST(dense_rank() OVER (ORDER BY size DESC) AS INTEGER) AS size_rank
 FROM s WHERE size IS NOT NULL

@@ -26,7 +26,7 @@ def _rank_ok(values, v, q, slack):
 
 def test_velocity_quantiles_within_rank_bounds(spark, tables_dir):
     vals = _values(tables_dir, "SELECT relative_velocity_km_sec FROM read_parquet('{d}/neo_approaches.parquet') "
-                               "WHERE relative_velocity_km_sec IS NOT NULL AND NOT isnan(relative_velocity_km_sec)")
+                               "WHERE relative_velocity_km_sec IS NOT NULL AND CAST(relative_velocity_km_sec AS VARCHAR) NOT LIKE '%nan'")
     rows = approaches.velocity_quantiles_approx(spark, tables_dir).collect()
     assert [r.q for r in rows] == [0.5, 0.9, 0.99]
     for r in rows:
