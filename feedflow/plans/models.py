@@ -32,7 +32,7 @@ def hazard_features(df: DataFrame) -> DataFrame:
 def hazard_pipeline() -> Pipeline:
     """Standardised features into a logistic regression, whose probabilities stay
     calibrated to the observed hazard rate."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features")
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
     return Pipeline(stages=[assembler, scaler, model])
@@ -45,12 +45,12 @@ def training_rows(features: DataFrame) -> DataFrame:
 
 
 def score(model, features: DataFrame) -> DataFrame:
-    """Hazard probability of every usable approach (null for the others)."""
-    usable = features.filter("usable")
-    scored = model.transform(usable).select(
-        "id", "searching_date", vector_to_array("probability")[1].alias("hazard_probability")
-    )
-    return features.join(scored, ["id", "searching_date"], "left")
+    """``features`` with the hazard probability of every usable approach (null for the
+    others), computed row by row without a join."""
+    scored = model.transform(features)
+    p = vector_to_array("probability")[1]
+    out = scored.withColumn("hazard_probability", F.when(F.col("usable"), p))
+    return out.drop("raw_features", "features", "rawPrediction", "probability", "prediction")
 
 
 def hazard_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,29 +121,33 @@ def staged_upsert_stream(
 ) -> None:
     """Merge staged batches into the store at ``location`` as they are staged.
 
-    Each micro-batch is appended to a staged log (one folder per micro-batch, so a
-    replay overwrites it). The dates held by any batch that received rows are then
-    recomputed from the whole log and the original table ``base``: a date's content
-    depends only on its own rows, and a batch's verdict on all of its rows, so the
-    store equals the batches applied in ascending batch_id whatever their arrival
-    order or split into micro-batches. Only those dates are rewritten; a date left
-    with no rows is emptied.
+    Each micro-batch is appended to a staged log, partitioned by batch_id, one folder
+    per micro-batch (a replay overwrites its own folder). A date's content depends
+    only on the original table ``base`` and the log rows of that date, and a batch's
+    verdict on all of its rows. So for the dates the new rows touch, the batches with
+    rows on those dates are read back from the log (their folders only), and those
+    dates are recomputed and rewritten; a date left with no rows is emptied. The store
+    equals the batches applied in ascending batch_id whatever their arrival order or
+    split into micro-batches, and the work per micro-batch grows with the batches it
+    touches, not with the whole log.
     """
     log_dir = f"{work}/staged_log"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/epoch={epoch}")
+        batch.write.mode("overwrite").partitionBy("batch_id").parquet(f"{log_dir}/epoch={epoch}")
         log = spark.read.parquet(log_dir).drop("epoch")
-        touched = spark.read.parquet(f"{log_dir}/epoch={epoch}").select("batch_id").distinct()
-        kept = merge.kept_rows(log)
-        verdicts = merge.batch_verdicts(kept)
-        affected = kept.join(touched, "batch_id", "left_semi")
-        dates = store.dates_of(affected)
+        touched = [r[0] for r in batch.select("batch_id").distinct().collect()]
+        dates = store.dates_of(log.filter(F.col("batch_id").isin(touched)))
         if not dates:
             return
-        in_dates = F.col("searching_date").isin(dates)
-        winners = merge.winners(merge.applied_rows(kept.filter(in_dates), verdicts))
-        content = merge.merge_into(base.filter(in_dates), winners).persist()
+        on_dates = F.col("searching_date").isin([d for d in dates if d is not None]) | (
+            F.col("searching_date").isNull() if None in dates else F.lit(False)
+        )
+        relevant = [r[0] for r in log.filter(on_dates).select("batch_id").distinct().collect()]
+        kept = merge.kept_rows(log.filter(F.col("batch_id").isin(relevant)))
+        verdicts = merge.batch_verdicts(kept)
+        winners = merge.winners(merge.applied_rows(kept.filter(on_dates), verdicts))
+        content = merge.merge_into(base.filter(on_dates), winners).persist()
         present = set(store.dates_of(content))
         store.stage(content, f"{work}/staging/epoch={epoch}")
         store.publish(spark, f"{work}/staging/epoch={epoch}", location)

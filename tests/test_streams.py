@@ -54,7 +54,8 @@ def test_staged_stream_upsert_any_arrival_order(spark, tmp_path):
     # first part alone inserted the only row of date D3.
     files = [
         [staged(3, 1, 1, D1, "third")],
-        [staged(1, 1, 1, D1, "first"), staged(1, 2, 1, D1, "first-rev"), staged(1, 3, 3, D2, "new")],
+        [staged(1, 1, 1, D1, "first"), staged(1, 2, 1, D1, "first-rev"), staged(1, 3, 3, D2, "new"),
+         staged(1, 4, 7, None, "no-date")],
         [staged(2, 1, 2, D2, None), staged(2, 1, 2, D2, None)],
         [staged(4, 1, 9, D3, "only-d3")],
         [staged(4, 2, 8, D2, "x" * 300)],
