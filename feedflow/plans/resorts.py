@@ -37,11 +37,11 @@ def members_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MEMBERS_PER_GROUP_SQL = """
-SELECT resort_name, state,
-       count(resort_name) OVER (PARTITION BY state) AS resort_count_per_state
-FROM resorts
-GROUP BY resort_name, state
-ORDER BY resort_count_per_state DESC, resort_name NULLS LAST, state NULLS LAST
+WITH pairs AS (SELECT DISTINCT resort_name, state FROM resorts),
+per_state AS (SELECT state, count(resort_name) AS n FROM pairs GROUP BY state)
+SELECT p.resort_name, p.state, g.n AS resort_count_per_state
+FROM pairs AS p JOIN per_state AS g ON p.state IS NOT DISTINCT FROM g.state
+ORDER BY resort_count_per_state DESC, p.resort_name NULLS LAST, p.state NULLS LAST
 """
 
 
@@ -65,14 +65,15 @@ def members_per_group_normalized(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 MEMBERS_PER_GROUP_NORMALIZED_SQL = """
-WITH c AS (
+WITH cleaned AS (
   SELECT nullif(lower(regexp_replace(resort_name, '^\\s+|\\s+$', '', 'g')), '') AS resort_name,
          nullif(upper(regexp_replace(state, '^\\s+|\\s+$', '', 'g')), '') AS state
-  FROM resorts)
-SELECT resort_name, state,
-       count(resort_name) OVER (PARTITION BY state) AS resort_count_per_state
-FROM c GROUP BY resort_name, state
-ORDER BY resort_count_per_state DESC, resort_name NULLS LAST, state NULLS LAST
+  FROM resorts),
+pairs AS (SELECT DISTINCT resort_name, state FROM cleaned),
+per_state AS (SELECT state, count(resort_name) AS n FROM pairs GROUP BY state)
+SELECT p.resort_name, p.state, g.n AS resort_count_per_state
+FROM pairs AS p JOIN per_state AS g ON p.state IS NOT DISTINCT FROM g.state
+ORDER BY resort_count_per_state DESC, p.resort_name NULLS LAST, p.state NULLS LAST
 """
 
 

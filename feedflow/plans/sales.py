@@ -46,10 +46,12 @@ def totals_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TOTALS_BY_CODE_SQL = """
-WITH uppotp AS (SELECT street, price FROM price_paid WHERE type IN ('flat', 'terraced'))
-SELECT uc.code, CAST(sum(uppotp.price) AS BIGINT) AS total_price
-FROM uppotp JOIN street_codes uc ON uc.name = uppotp.street
-GROUP BY 1 ORDER BY 2 DESC, 1
+SELECT c.code, CAST(sum(s.price) AS BIGINT) AS total_price
+FROM price_paid AS s
+JOIN street_codes AS c ON s.street = c.name
+WHERE s.type = 'flat' OR s.type = 'terraced'
+GROUP BY c.code
+ORDER BY total_price DESC, c.code
 """
 
 
@@ -75,11 +77,11 @@ def _lookup_pairs_from(sales: DataFrame, codes: DataFrame, by: list) -> DataFram
 
 
 TOTALS_BY_CODE_AND_YEAR_SQL = """
-SELECT uc.code, CAST(year(p.date_of_transfer) AS INTEGER) AS year, count(*) AS sales,
-       CAST(sum(p.price) AS BIGINT) AS total_price
-FROM price_paid p JOIN street_codes uc ON uc.name = p.street
-WHERE p.type IN ('flat', 'terraced')
-GROUP BY 1, 2
+SELECT c.code, CAST(year(s.date_of_transfer) AS INTEGER) AS year, count(*) AS sales,
+       CAST(sum(s.price) AS BIGINT) AS total_price
+FROM price_paid AS s JOIN street_codes AS c ON s.street = c.name
+WHERE s.type = 'flat' OR s.type = 'terraced'
+GROUP BY c.code, year
 """
 
 
