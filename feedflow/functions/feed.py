@@ -55,6 +55,7 @@ APPROACH_COLUMNS = (
     "miss_distance_km",
     "searching_date",
 )
+APPROACH_TYPES = ("bigint", "string", "boolean", "double", "double", "double", "double", "date")
 
 
 def parse_envelope(body: Column, status: Column) -> Column:

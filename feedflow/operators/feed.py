@@ -74,6 +74,31 @@ def flatten_accepted(parsed: DataFrame, keep_order: bool = False) -> DataFrame:
     return flat.select(*cols)
 
 
+def flatten_with_summary(parsed: DataFrame) -> DataFrame:
+    """One generator over each parsed response: a summary row (date_pos and
+    object_pos null) with ``accepted``, then, for an accepted response, one row per
+    object with the approach columns. One parse serves both the merge of the objects
+    and the per-response bookkeeping."""
+    def objects_of(e, date_pos):
+        return F.transform(
+            F.coalesce(e["value"], F.array().cast(f"array<{ff.OBJECT_DDL}>")),
+            lambda o, pos: F.struct(
+                date_pos.cast("int").alias("date_pos"),
+                pos.cast("int").alias("object_pos"),
+                *ff.approach_columns(o, e["key"]),
+            ),
+        )
+
+    objects = F.flatten(F.transform(F.map_entries(F.col("neo")), objects_of))
+    summary = F.struct(
+        F.lit(None).cast("int").alias("date_pos"),
+        F.lit(None).cast("int").alias("object_pos"),
+        *[F.lit(None).cast(t).alias(c) for c, t in zip(ff.APPROACH_COLUMNS, ff.APPROACH_TYPES)],
+    )
+    rows = F.when(F.col("accepted"), F.concat(F.array(summary), objects)).otherwise(F.array(summary))
+    return parsed.select("response_id", "requested_at", "accepted", F.inline(rows))
+
+
 def flatten_feed(feed: DataFrame, keep_order: bool = False) -> DataFrame:
     """Strict flatten: rows of accepted responses only (see ``flatten_accepted``)."""
     return flatten_accepted(parse_responses(feed), keep_order)

@@ -141,3 +141,23 @@ def test_backfill_resumes_after_last_applied(spark, sf001, tmp_path, feed_rows):
     load.backfill(spark, full.filter(full.requested_at < cut), f"{ws}/store", ws)
     got = compare.rows_of_spark(load.backfill(spark, full, f"{ws}/store", ws))
     assert compare.diff(got, _expected_backfill(feed_rows)) == []
+
+
+def test_clean_and_quarantined_objects_cover_every_object(spark, sf001, tmp_path, feed_rows):
+    folder = str(tmp_path / "q")
+    quarantined = load.quarantine_load(spark, spark.read.parquet(f"{sf001}/neo_feed.parquet"), folder).collect()
+    clean = {(r.response_id, r.date_pos, r.object_pos): r.asDict() for r in load.clean_rows(spark, folder).collect()}
+    bad_objects = {(r.response_id, r.date_key, r.object_pos) for r in quarantined if r.object_pos is not None}
+    expected_clean, all_objects = {}, set()
+    for r in bf.distinct_responses(feed_rows):
+        for dpos, key, opos, reason, row in bf.items(r["response_id"], r["http_status"], r["body"]):
+            if opos is None:
+                continue
+            all_objects.add((r["response_id"], key, opos))
+            if reason is None:
+                expected_clean[(r["response_id"], dpos, opos)] = row
+    assert set(clean) == set(expected_clean)
+    assert len(clean) + len(bad_objects) == len(all_objects)
+    for k, e in expected_clean.items():
+        assert clean[k]["id"] == e["id"] and clean[k]["name"] == e["name"]
+        assert bf.same_double(clean[k]["miss_distance_km"], e["miss_distance_km"])
