@@ -422,6 +422,7 @@ def distinct_objects_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.date_format("searching_date", "yyyy-MM").alias("month"), "id"
     )
     est = df.groupBy("month").agg(F.approx_count_distinct("id", 0.01).alias("est"))
+    # At most one row per calendar month, so broadcasting the list is bounded.
     small = est.filter(F.col("est") < EXACT_BELOW).select("month")
     exact = df.join(F.broadcast(small), "month", "left_semi").groupBy("month").agg(
         F.count_distinct("id").alias("exact")
