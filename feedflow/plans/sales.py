@@ -320,3 +320,30 @@ def price_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(term, float(b)) for term, b in zip(REGRESSION_TERMS, beta)],
         "term string, coefficient double",
     )
+
+
+def current_totals_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat and terraced totals per area code over the current sale records (changes
+    applied, deletions removed; see ``price_paid_current_state``), largest first.
+    ``totals_by_code`` sums every delivered row instead."""
+    current = price_paid_current_state(spark, tables_dir)
+    pairs = _lookup_pairs_from(current, _codes(spark, tables_dir), [])
+    out = pairs.groupBy("code").agg(F.sum("total_price").cast("long").alias("total_price"))
+    return out.orderBy(F.col("total_price").desc(), F.col("code").asc())
+
+
+CURRENT_TOTALS_BY_CODE_SQL = """
+WITH g AS (SELECT transaction_id, bool_or(record_status = 'D') AS deleted
+           FROM price_paid GROUP BY 1),
+r AS (SELECT transaction_id, price, type, street,
+             row_number() OVER (PARTITION BY transaction_id ORDER BY
+               CASE record_status WHEN 'C' THEN 2 WHEN 'A' THEN 1 ELSE 0 END DESC,
+               price DESC, date_of_transfer DESC, type DESC, street DESC NULLS LAST) AS rn
+      FROM price_paid),
+cur AS (SELECT r.* FROM r JOIN g USING (transaction_id) WHERE rn = 1 AND NOT deleted)
+SELECT c.code, CAST(sum(cur.price) AS BIGINT) AS total_price
+FROM cur JOIN street_codes AS c ON cur.street = c.name
+WHERE cur.type = 'flat' OR cur.type = 'terraced'
+GROUP BY c.code
+ORDER BY total_price DESC, c.code
+"""
