@@ -345,9 +345,10 @@ def consecutive_day_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per object, maximal runs of two or more consecutive stored dates.
 
     Consecutive dates of one id share ``date - row_number``; a key repeats at most
-    once per (id, date), so one object's window is bounded by the calendar.
+    once per (id, date), so one object's window is bounded by the calendar. Rows are
+    hash-partitioned by id once; the de-duplication and the window reuse that.
     """
-    df = _approaches(spark, tables_dir).select("id", "searching_date").distinct()
+    df = _approaches(spark, tables_dir).select("id", "searching_date").repartition("id").distinct()
     w = Window.partitionBy("id").orderBy("searching_date")
     island = F.date_sub(F.col("searching_date"), F.row_number().over(w))
     runs = df.withColumn("_island", island).groupBy("id", "_island").agg(

@@ -104,14 +104,22 @@ def resort_key(name: Column) -> Column:
     return F.trim(F.regexp_replace(letters, r"(?U)\s+", " "))
 
 
+# Folded keys at least this long that differ by one edit from their sorted neighbour
+# in the same state are taken for one resort (a typo); shorter keys must match exactly.
+TYPO_MIN_LENGTH = 8
+
+
 def resort_name_dedupe_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of differently written resort names that denote one resort in a state.
 
-    Names fold to a key (see ``resort_key``) and the state is trimmed and upper-cased;
-    every spelling with the same (state, key) belongs to one group. The group's
-    canonical name is its most frequent spelling (ties: the smallest). One row per
-    distinct spelling: state, resort_name, canonical_name, spellings (distinct
-    spellings in the group) and rows (rows with this spelling).
+    Names fold to a key (see ``resort_key``: accents, case, punctuation and blanks do
+    not matter) and states are trimmed and upper-cased. Within a state the distinct
+    keys are sorted and each is compared with the one before it only: one edit apart
+    (for keys of at least ``TYPO_MIN_LENGTH`` characters) continues the group, so a
+    typo joins its neighbour without comparing all pairs. The group's canonical name
+    is its most frequent spelling (ties: the smallest). One row per distinct spelling:
+    state, resort_name, canonical_name, spellings (distinct spellings in the group)
+    and rows (rows with this spelling).
     """
     df = _resorts(spark, tables_dir).filter(F.col("resort_name").isNotNull())
     df = df.select(
@@ -120,15 +128,29 @@ def resort_name_dedupe_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
         resort_key(F.col("resort_name")).alias("key"),
     )
     spellings = df.groupBy("state", "key", "resort_name").agg(F.count(F.lit(1)).alias("rows"))
-    group = Window.partitionBy("state", "key")
+    keys = spellings.select("state", "key").distinct()
+    in_state = Window.partitionBy("state").orderBy("key")
+    prev = F.lag("key").over(in_state)
+    near = (
+        prev.isNotNull()
+        & (F.length("key") >= TYPO_MIN_LENGTH)
+        & (F.levenshtein(F.col("key"), prev, 1) != -1)
+    )
+    starts = keys.withColumn("_start", F.when(near, 0).otherwise(1))
+    running = Window.partitionBy("state").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    groups = starts.withColumn("group", F.sum("_start").over(running)).select(
+        F.col("state").alias("_g_state"), F.col("key").alias("_g_key"), "group"
+    )
+    same = F.col("state").eqNullSafe(F.col("_g_state")) & (F.col("key") == F.col("_g_key"))
+    tagged = spellings.join(groups, same).select("state", "key", "resort_name", "rows", "group")
+    group = Window.partitionBy("state", "group")
     best = F.min_by(
         F.col("resort_name"), F.struct((-F.col("rows")).alias("n"), F.col("resort_name"))
     ).over(group)
-    out = spellings.select(
+    return tagged.select(
         "state",
         "resort_name",
         best.alias("canonical_name"),
         F.count(F.lit(1)).over(group).alias("spellings"),
         F.col("rows").cast("long").alias("rows"),
     )
-    return out

@@ -125,3 +125,18 @@ def test_stream_hazard_counts_equal_batch(spark, sf001):
         F.count_if("is_potentially_hazardous_asteroid").cast("long").alias("hazardous"))
     got = streams.stream_hazard_counts_by_date(spark, sf001)
     assert compare.diff(compare.rows_of_spark(got), compare.rows_of_spark(expected)) == []
+
+
+def test_resort_fuzzy_joins_one_edit_typos_only(spark, tmp_path):
+    # Made-up names: a one-letter typo, a different resort two edits away, short names.
+    rows = [("Powder Hollow Ski Resort", "CA"), ("Powder Hollow Ski Resort", "CA"),
+            ("Powder Holow Ski Resort", "CA"), ("Powder Hollow Ski Area", "CA"),
+            ("Ax", "CA"), ("Ay", "CA"), ("Powder Holow Ski Resort", "NV")]
+    d = write_tables(spark, tmp_path, resorts=rows)
+    got = {(r.state, r.resort_name): (r.canonical_name, r.spellings)
+           for r in resorts.resort_name_dedupe_fuzzy(spark, d).collect()}
+    assert got[("CA", "Powder Holow Ski Resort")] == ("Powder Hollow Ski Resort", 2)
+    assert got[("CA", "Powder Hollow Ski Resort")] == ("Powder Hollow Ski Resort", 2)
+    assert got[("CA", "Powder Hollow Ski Area")][1] == 1
+    assert got[("CA", "Ax")][1] == 1 and got[("CA", "Ay")][1] == 1
+    assert got[("NV", "Powder Holow Ski Resort")] == ("Powder Holow Ski Resort", 1)
