@@ -12,22 +12,30 @@ MARKER_DDL = "step STRING, finished_at TIMESTAMP"
 
 
 class StepLog:
+    """Markers under ``folder``, one sub-folder per finished step.
+
+    The finished steps are read once, in one listing, when the log is opened; a
+    marker only counts once its write has committed (a half-written one reads empty).
+    """
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.finished = self._read_finished()
 
-    def _path(self, step: str) -> str:
-        return f"{self.folder}/{step}"
-
-    def done(self, step: str) -> bool:
-        """True once ``mark(step)`` has committed (a half-written marker reads empty)."""
+    def _read_finished(self) -> set[str]:
         try:
-            return self.spark.read.schema(MARKER_DDL).json(self._path(step)).count() > 0
+            rows = self.spark.read.schema(MARKER_DDL).json(f"{self.folder}/*").select("step").collect()
         except AnalysisException:
-            return False
+            return set()
+        return {r.step for r in rows}
+
+    def done(self, step: str) -> bool:
+        return step in self.finished
 
     def mark(self, step: str) -> None:
         row = [(step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, MARKER_DDL).coalesce(1).write.mode("overwrite").json(
-            self._path(step)
+            f"{self.folder}/{step}"
         )
+        self.finished.add(step)
