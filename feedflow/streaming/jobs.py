@@ -19,6 +19,11 @@ from feedflow.operators.joins import broadcast_if_small
 from feedflow.sources import store
 
 
+# Largest list of batch ids passed as a literal filter (it prunes log folders); more
+# ids are matched with a semi join instead.
+LITERAL_IDS_MAX = 10_000
+
+
 def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -143,8 +148,13 @@ def staged_upsert_stream(
         on_dates = F.col("searching_date").isin([d for d in dates if d is not None]) | (
             F.col("searching_date").isNull() if None in dates else F.lit(False)
         )
-        relevant = [r[0] for r in log.filter(on_dates).select("batch_id").distinct().collect()]
-        kept = merge.kept_rows(log.filter(F.col("batch_id").isin(relevant)))
+        relevant = log.filter(on_dates).select("batch_id").distinct()
+        ids = [r[0] for r in relevant.limit(LITERAL_IDS_MAX + 1).collect()]
+        if len(ids) <= LITERAL_IDS_MAX:
+            rows = log.filter(F.col("batch_id").isin(ids))  # prunes the log's folders
+        else:
+            rows = log.join(relevant, "batch_id", "left_semi")
+        kept = merge.kept_rows(rows)
         verdicts = merge.batch_verdicts(kept)
         winners = merge.winners(merge.applied_rows(kept.filter(on_dates), verdicts))
         content = merge.merge_into(base.filter(on_dates), winners).persist()
