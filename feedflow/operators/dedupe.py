@@ -41,9 +41,9 @@ REPEATED_KEYS_BROADCAST_MAX = 1_000_000
 def _file_positions(df: DataFrame):
     """(file path, row index) of every row when ``df`` reads Parquet files directly."""
     try:
-        return F.col("_metadata.file_path"), F.col("_metadata.row_index"), df.select(
-            "_metadata.file_path", "_metadata.row_index"
-        )
+        probe = df.select("_metadata.file_path", "_metadata.row_index")
+        probe.schema  # resolves the columns now, so other inputs fall back here
+        return F.col("_metadata.file_path"), F.col("_metadata.row_index"), probe
     except Exception:
         return None
 

@@ -44,14 +44,22 @@ def shared_dir(spark: SparkSession) -> str:
     without the setting gets a fresh temporary folder of its own; a cluster session
     must name a shared folder.
     """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job output")
-        base = tempfile.mkdtemp(prefix="feedflow-")
-        sc.setCheckpointDir(base)
-    return base.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None:
+        base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+        if base:
+            return base.rstrip("/")
+        if sc.master.startswith("local"):
+            base = tempfile.mkdtemp(prefix="feedflow-")
+            sc.setCheckpointDir(base)
+            return base
+    raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job output")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
