@@ -92,3 +92,23 @@ def test_staged_stream_upsert_restart_continues(spark, tmp_path):
     jobs.staged_upsert_stream(spark, str(src / "part=*"), schema, base, location, work)
     got = sorted((r.id, r.name) for r in store.read_store(spark, location).collect())
     assert got == [(1, "two"), (5, "five")]
+
+
+def test_feed_stream_restart_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
+    raw = spark.read.parquet(f"{sf001}/neo_feed.parquet")
+    ids = sorted(r[0] for r in raw.select("response_id").distinct().collect())
+    first, second = ids[: len(ids) // 2], ids[len(ids) // 2:]
+    src = tmp_path / "feed"
+    raw.filter(raw.response_id.isin(first)).coalesce(1).write.parquet(str(src / "part=0"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.flatten_stream(spark, str(src / "part=*"), raw.schema, out, ck)
+    # The second delivery repeats a response of the first one, which must not come back.
+    later = raw.filter(raw.response_id.isin(second + [first[0]]))
+    later.coalesce(1).write.parquet(str(src / "part=1"))
+    jobs.flatten_stream(spark, str(src / "part=*"), raw.schema, out, ck)
+    jobs.flatten_stream(spark, str(src / "part=*"), raw.schema, out, ck)
+    expected = feed.flatten_feed(spark, sf001)
+    got = spark.read.parquet(f"{out}/clean").drop("epoch").select(*expected.columns)
+    assert same(got, expected)
+    rejected = {r.response_id for r in spark.read.parquet(f"{out}/rejected").collect()}
+    assert rejected == {r.response_id for r in feed.strict_batch(spark, sf001).collect()}
