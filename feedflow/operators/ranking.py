@@ -32,27 +32,24 @@ def top_k_per_group(
 
 
 def dense_rank_global(df: DataFrame, value: str, rank_name: str, descending: bool = True) -> DataFrame:
-    """Dense rank of ``value`` over the whole table (1 = largest when ``descending``).
-
-    A window without a partition would move every row into one task. Instead the
-    distinct values are range-partitioned and sorted, each partition counts its
-    values, and a rank is its position within its partition plus the counts of the
-    partitions before it. Only one number per partition reaches the Spark driver.
+    """``df`` with the dense rank of ``value`` over the whole table (1 = largest when
+    ``descending``); rows with a null value must be filtered out first.
+
+    A window without a partition would move every row into one task. Instead rows are
+    range-partitioned by the value (equal values land in one partition), each
+    partition ranks its own rows, and a rank is its rank in the partition plus the
+    distinct values of the partitions before it. Only one number per partition is
+    combined across partitions, and it is broadcast (one row per partition).
     """
     order = F.col(value).desc() if descending else F.col(value).asc()
-    values = df.select(value).distinct()
-    spread = values.repartitionByRange(order).sortWithinPartitions(order)
-    spread = spread.withColumn("_part", F.spark_partition_id())
-    spread = spread.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(order))
-    ).persist()
-    sizes = spread.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, ["_offset"])
-    ranks = spread.join(F.broadcast(offsets), "_part").select(
-        value, (F.col("_pos") + F.col("_offset")).cast("int").alias(rank_name)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(parts, order).withColumn("_part", F.spark_partition_id())
+    local = spread.withColumn("_local", F.dense_rank().over(Window.partitionBy("_part").orderBy(order)))
+    local = local.persist()
+    distinct_in_part = local.groupBy("_part").agg(F.max("_local").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = distinct_in_part.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = local.join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(rank_name, (F.col("_local") + F.col("_offset")).cast("int")).drop(
+        "_part", "_local", "_offset"
     )
-    return df.join(ranks, value)

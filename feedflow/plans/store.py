@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.operators import merge
+from feedflow.operators.joins import broadcast_if_small
 from feedflow.session import run_dir
 from feedflow.sources import store
 from feedflow.sources.tables import APPROACHES, STAGED, read_table
@@ -21,12 +22,19 @@ def _seed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _plan(spark: SparkSession, tables_dir: str, staged_until: str | None = None):
+    """Kept rows, batch verdicts and applied rows of the staged batches.
+
+    The kept rows are written once to a run folder and read back, so the verdicts and
+    the applied rows do not aggregate the staged table again each.
+    """
     staged = read_table(spark, tables_dir, STAGED)
-    kept = merge.kept_rows(staged)
     if staged_until is not None:
         staged_at = staged.groupBy("batch_id").agg(F.max("staged_at").alias("_at"))
         early = staged_at.filter(F.col("_at") <= F.lit(staged_until).cast("timestamp_ntz"))
-        kept = kept.join(early.select("batch_id"), "batch_id", "left_semi")
+        staged = staged.join(broadcast_if_small(early.select("batch_id")), "batch_id", "left_semi")
+    folder = f"{run_dir(spark, 'kept_rows')}/kept"
+    merge.kept_rows(staged).write.parquet(folder)
+    kept = spark.read.parquet(folder)
     verdicts = merge.batch_verdicts(kept)
     applied = merge.applied_rows(kept, verdicts)
     return kept, verdicts, applied
