@@ -116,7 +116,9 @@ def resort_name_dedupe_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
     not matter) and states are trimmed and upper-cased. Within a state the distinct
     keys are sorted and each is compared with the one before it only: one edit apart
     (for keys of at least ``TYPO_MIN_LENGTH`` characters) continues the group, so a
-    typo joins its neighbour without comparing all pairs. The group's canonical name
+    typo joins its neighbour without comparing all pairs. The sort and the group
+    numbering run over range partitions of the whole table, so no state is held in
+    one task. The group's canonical name
     is its most frequent spelling (ties: the smallest). One row per distinct spelling:
     state, resort_name, canonical_name, spellings (distinct spellings in the group)
     and rows (rows with this spelling).
@@ -129,16 +131,17 @@ def resort_name_dedupe_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     spellings = df.groupBy("state", "key", "resort_name").agg(F.count(F.lit(1)).alias("rows"))
     keys = spellings.select("state", "key").distinct()
-    in_state = Window.partitionBy("state").orderBy("key")
-    prev = F.lag("key").over(in_state)
+    # Sorted by (state, key) over the whole table: a state with many names is spread
+    # over several tasks, and each key is compared with its predecessor only.
+    scanned = ranking.with_predecessor(keys, ["state", "key"], ["state", "key"])
     near = (
-        prev.isNotNull()
+        F.col("_has_prev")
+        & F.col("state").eqNullSafe(F.col("_prev_state"))
         & (F.length("key") >= TYPO_MIN_LENGTH)
-        & (F.levenshtein(F.col("key"), prev, 1) != -1)
+        & (F.levenshtein(F.col("key"), F.col("_prev_key"), 1) != -1)
     )
-    starts = keys.withColumn("_start", F.when(near, 0).otherwise(1))
-    running = Window.partitionBy("state").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
-    groups = starts.withColumn("group", F.sum("_start").over(running)).select(
+    starts = scanned.withColumn("_start", ~near)
+    groups = ranking.running_count(starts, "_start", "group").select(
         F.col("state").alias("_g_state"), F.col("key").alias("_g_key"), "group"
     )
     same = F.col("state").eqNullSafe(F.col("_g_state")) & (F.col("key") == F.col("_g_key"))
