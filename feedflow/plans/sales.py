@@ -243,8 +243,16 @@ SALE_COLUMNS = (
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sale rows delivered two or more times with all twelve columns equal."""
-    g = _sales(spark, tables_dir).groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Sale rows delivered two or more times with all twelve columns equal.
+
+    A first pass shuffles only a 64-bit hash of each row; rows whose hash occurs more
+    than once are then grouped exactly on all twelve columns (nulls equal nulls), so
+    the wide rows of unique deliveries never move.
+    """
+    sales = _sales(spark, tables_dir).withColumn("_h", F.xxhash64(*SALE_COLUMNS))
+    repeated = sales.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_h")
+    candidates = sales.join(broadcast_if_small(repeated), "_h", "left_semi")
+    g = candidates.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return g.filter("copies >= 2").select("transaction_id", "record_status", "copies")
 
 
