@@ -9,25 +9,27 @@ overwrite. A publish that stops part way can be repeated from the staged copy.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-STORE_DDL = (
-    "id BIGINT, name STRING, is_potentially_hazardous_asteroid BOOLEAN, "
-    "estimated_diameter_min_km DOUBLE, estimated_diameter_max_km DOUBLE, "
-    "relative_velocity_km_sec DOUBLE, miss_distance_km DOUBLE, searching_date DATE"
-)
-COLUMNS = (
-    "id",
-    "name",
-    "is_potentially_hazardous_asteroid",
-    "estimated_diameter_min_km",
-    "estimated_diameter_max_km",
-    "relative_velocity_km_sec",
-    "miss_distance_km",
-    "searching_date",
+from feedflow.operators.merge import merge_into
+
+# The stored columns and their types, in table order; the last one partitions the table.
+COLUMN_TYPES = (
+    ("id", "BIGINT"),
+    ("name", "STRING"),
+    ("is_potentially_hazardous_asteroid", "BOOLEAN"),
+    ("estimated_diameter_min_km", "DOUBLE"),
+    ("estimated_diameter_max_km", "DOUBLE"),
+    ("relative_velocity_km_sec", "DOUBLE"),
+    ("miss_distance_km", "DOUBLE"),
+    ("searching_date", "DATE"),
 )
+COLUMNS = tuple(c for c, _t in COLUMN_TYPES)
+STORE_DDL = ", ".join(f"{c} {t}" for c, t in COLUMN_TYPES)
 PARTITION = "searching_date"
 
 
@@ -127,8 +129,6 @@ def upsert_rows(spark: SparkSession, location: str, new_rows: DataFrame, staging
     Only the partitions of the dates in ``new_rows`` are read, merged, staged and
     published.
     """
-    from feedflow.operators.merge import merge_into
-
     dates = dates_of(new_rows)
     if not dates:
         return []
@@ -155,17 +155,13 @@ def range_layout(spark: SparkSession, source: DataFrame, location: str) -> DataF
 def clear_partitions(spark: SparkSession, location: str, dates: list) -> None:
     """Empty the given date partitions of the store (static partition overwrite with no
     rows), for dates whose every row was withdrawn. Other dates are untouched."""
-    import uuid
-
     if not dates:
         return
     name = f"feedflow_store_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {name} ({STORE_DDL}) USING parquet PARTITIONED BY ({PARTITION}) "
               f"LOCATION '{location}'")
     try:
-        nulls = ", ".join(
-            f"CAST(NULL AS {t.split()[1]})" for t in STORE_DDL.split(", ") if not t.startswith(PARTITION)
-        )
+        nulls = ", ".join(f"CAST(NULL AS {t})" for c, t in COLUMN_TYPES if c != PARTITION)
         for d in dates:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = DATE'{d.isoformat()}') "
