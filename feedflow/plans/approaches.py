@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedflow.functions.feed import APPROACH_COLUMNS
 from feedflow.functions.numeric import (
     decade,
     half_open,
@@ -23,16 +24,6 @@ from feedflow.functions.numeric import (
 from feedflow.operators import metrics, ranking
 from feedflow.sources.tables import APPROACHES, read_table
 
-APPROACH_COLUMNS = (
-    "id",
-    "name",
-    "is_potentially_hazardous_asteroid",
-    "estimated_diameter_min_km",
-    "estimated_diameter_max_km",
-    "relative_velocity_km_sec",
-    "miss_distance_km",
-    "searching_date",
-)
 
 
 def _approaches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,11 +15,7 @@ from feedflow.functions import feed as ff
 
 LANDED_DDL = "response_id BIGINT, near_earth_objects MAP<STRING, ARRAY<STRING>>"
 CSV_COLUMNS = ff.APPROACH_COLUMNS
-CSV_DDL = (
-    "id BIGINT, name STRING, is_potentially_hazardous_asteroid BOOLEAN, "
-    "estimated_diameter_min_km DOUBLE, estimated_diameter_max_km DOUBLE, "
-    "relative_velocity_km_sec DOUBLE, miss_distance_km DOUBLE, searching_date DATE"
-)
+CSV_DDL = ", ".join(f"{c} {t}" for c, t in zip(ff.APPROACH_COLUMNS, ff.APPROACH_TYPES))
 # CSV settings for an exact round trip: RFC-style quote doubling, no white-space
 # trimming (Spark trims on write by default), and multi-line records for names
 # holding line breaks. Nulls are written as unquoted empty fields and empty strings

@@ -15,20 +15,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedflow.functions import feed as ff
 from feedflow.operators.merge import merge_into
 
-# The stored columns and their types, in table order; the last one partitions the table.
-COLUMN_TYPES = (
-    ("id", "BIGINT"),
-    ("name", "STRING"),
-    ("is_potentially_hazardous_asteroid", "BOOLEAN"),
-    ("estimated_diameter_min_km", "DOUBLE"),
-    ("estimated_diameter_max_km", "DOUBLE"),
-    ("relative_velocity_km_sec", "DOUBLE"),
-    ("miss_distance_km", "DOUBLE"),
-    ("searching_date", "DATE"),
-)
-COLUMNS = tuple(c for c, _t in COLUMN_TYPES)
+# The stored columns and their types, in table order: the approach columns.
+COLUMN_TYPES = tuple(zip(ff.APPROACH_COLUMNS, ff.APPROACH_TYPES))
+COLUMNS = ff.APPROACH_COLUMNS
 STORE_DDL = ", ".join(f"{c} {t}" for c, t in COLUMN_TYPES)
 PARTITION = "searching_date"
 
