@@ -55,24 +55,32 @@ def dense_rank_global(df: DataFrame, value: str, rank_name: str, descending: boo
     )
 
 
-def with_predecessor(df: DataFrame, order: list[str], carry: list[str]) -> DataFrame:
-    """``df`` with ``_prev_<c>`` for each column in ``carry``: its value in the row just
-    before, in the global order of ``order`` (null for the first row).
+def lay_out(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` range-partitioned and numbered in the global order of ``order`` (nulls
+    first): ``_part`` is the partition, ``_pos`` the 1-based position inside it.
 
-    Rows are range-partitioned by ``order``; each partition looks back within itself,
-    and the first row of a partition takes the last row of the nearest non-empty
-    partition before it (a table of one row per partition, broadcast). No task holds
-    more than its range, however the rows are distributed over any group.
+    Rows with equal ``order`` values share a partition; no task holds more than its
+    range, however the rows are distributed over any leading column.
     """
     cols = [F.col(c).asc_nulls_first() for c in order]
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = df.repartitionByRange(parts, *cols).withColumn("_part", F.spark_partition_id())
     w = Window.partitionBy("_part").orderBy(*cols)
-    local = spread.select(
-        "*",
-        F.row_number().over(w).alias("_pos"),
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in carry],
-    ).persist()
+    return spread.withColumn("_pos", F.row_number().over(w)).persist()
+
+
+def with_predecessor(df: DataFrame, order: list[str], carry: list[str]) -> DataFrame:
+    """``df`` laid out by ``lay_out`` with ``_prev_<c>`` for each column in ``carry``: its
+    value in the row just before, in the global order (null for the first row), and
+    ``_has_prev``.
+
+    Each partition looks back within itself; the first row of a partition takes the
+    last row of the nearest non-empty partition before it (a table of one row per
+    partition, broadcast).
+    """
+    local = lay_out(df, order)
+    w = Window.partitionBy("_part").orderBy("_pos")
+    local = local.select("*", *[F.lag(c).over(w).alias(f"_prev_{c}") for c in carry])
     last = local.groupBy("_part").agg(F.max_by(F.struct(*carry), F.col("_pos")).alias("_last"))
     before = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before"))
     out = local.join(F.broadcast(before), "_part")
@@ -83,15 +91,20 @@ def with_predecessor(df: DataFrame, order: list[str], carry: list[str]) -> DataF
     return out.withColumn("_has_prev", (F.col("_pos") > 1) | F.col("_before").isNotNull()).drop("_before")
 
 
-def running_count(df: DataFrame, flag: str, name: str) -> DataFrame:
-    """For rows laid out by ``with_predecessor`` (columns ``_part`` and ``_pos``), the
-    number of rows with ``flag`` set up to and including this one, in that global
-    order: a running sum inside each partition plus the totals of the partitions
-    before it (one row per partition, broadcast)."""
+def running_sum(df: DataFrame, value: str, name: str) -> DataFrame:
+    """For rows laid out by ``lay_out``, the sum of ``value`` over all rows up to and
+    including this one in the global order: a running sum inside each partition plus
+    the totals of the partitions before it (one row per partition, broadcast)."""
     w = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn("_run", F.sum(F.col(flag).cast("long")).over(w))
-    totals = local.groupBy("_part").agg(F.max("_run").alias("_t"))
+    local = df.withColumn("_run", F.sum(F.col(value)).over(w))
+    totals = local.groupBy("_part").agg(F.max_by("_run", "_pos").alias("_t"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
     out = local.join(F.broadcast(offsets), "_part")
     return out.withColumn(name, F.col("_run") + F.col("_off")).drop("_run", "_off")
+
+
+def running_count(df: DataFrame, flag: str, name: str) -> DataFrame:
+    """For rows laid out by ``lay_out``, how many rows up to this one have ``flag`` set."""
+    counted = running_sum(df.withColumn("_flag", F.col(flag).cast("long")), "_flag", name)
+    return counted.drop("_flag")

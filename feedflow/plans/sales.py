@@ -168,24 +168,21 @@ FROM r JOIN g USING (transaction_id) WHERE rn = 1 AND NOT deleted
 def median_price_by_type_and_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact lower median price (position ceil(n/2) ascending) per type and year.
 
-    Rows are first counted per (type, year, price), so a group's sort runs over its
-    distinct prices, however many sales it holds; a running count then finds the
-    first price reaching position ceil(n/2).
+    Sales are counted per (type, year, price) (a partial aggregation), then laid out in
+    (type, year, price) order over range partitions of the whole table, so a type and
+    year holding most sales is spread over several tasks. A global running count,
+    less the count before the group's first price (one row per group), is each
+    price's position in its group; the median is the first price reaching ceil(n/2).
     """
     year = F.year("date_of_transfer").alias("year")
-    counts = _sales(spark, tables_dir).groupBy("type", year, "price").agg(
-        F.count(F.lit(1)).alias("c")
+    counts = _sales(spark, tables_dir).groupBy("type", year, "price").agg(F.count(F.lit(1)).alias("c"))
+    laid = ranking.running_sum(ranking.lay_out(counts, ["type", "year", "price"]), "c", "_through")
+    groups = laid.groupBy("type", "year").agg(
+        F.min(F.col("_through") - F.col("c")).alias("_before"), F.sum("c").alias("n")
     )
-    g = Window.partitionBy("type", "year")
-    running = Window.partitionBy("type", "year").orderBy("price").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    c = counts.select(
-        "type", "year", "price",
-        F.sum("c").over(g).alias("n"),
-        F.sum("c").over(running).alias("upto"),
-    )
-    return c.filter(F.col("upto") >= F.ceil(F.col("n") / 2)).groupBy("type", "year").agg(
+    placed = laid.join(broadcast_if_small(groups), ["type", "year"])
+    reached = placed.filter(F.col("_through") - F.col("_before") >= F.ceil(F.col("n") / 2))
+    return reached.groupBy("type", "year").agg(
         F.first("n").cast("long").alias("sales"), F.min("price").alias("median_price")
     )
 
