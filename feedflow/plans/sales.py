@@ -180,7 +180,8 @@ def median_price_by_type_and_year(spark: SparkSession, tables_dir: str) -> DataF
     groups = laid.groupBy("type", "year").agg(
         F.min(F.col("_through") - F.col("c")).alias("_before"), F.sum("c").alias("n")
     )
-    placed = laid.join(broadcast_if_small(groups), ["type", "year"])
+    # One row per (type, year): property types times calendar years, a bounded table.
+    placed = laid.join(F.broadcast(groups), ["type", "year"])
     reached = placed.filter(F.col("_through") - F.col("_before") >= F.ceil(F.col("n") / 2))
     return reached.groupBy("type", "year").agg(
         F.first("n").cast("long").alias("sales"), F.min("price").alias("median_price")
