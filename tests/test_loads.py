@@ -161,3 +161,25 @@ def test_clean_and_quarantined_objects_cover_every_object(spark, sf001, tmp_path
     for k, e in expected_clean.items():
         assert clean[k]["id"] == e["id"] and clean[k]["name"] == e["name"]
         assert bf.same_double(clean[k]["miss_distance_km"], e["miss_distance_km"])
+
+
+def test_overlapping_daily_windows_later_batch_wins(spark, tmp_path):
+    from tables import approach
+
+    # Made-up responses for two consecutive days; the windows overlap on 01-02 .. 01-04.
+    day1 = {"2024-01-01": [approach("1", "10")], "2024-01-02": [approach("2", "20"), approach("2", "21")],
+            "2024-01-03": [], "2024-01-04": [approach("3", "30")]}
+    day2 = {"2024-01-02": [approach("2", "22")], "2024-01-03": [approach("4", "40")],
+            "2024-01-04": [], "2024-01-05": [approach("5", "50", name="late")]}
+    rows = [(1, dt.datetime(2024, 1, 4, 9), "2024-01-01", "2024-01-04", 200, body(day1)),
+            (2, dt.datetime(2024, 1, 5, 9), "2024-01-02", "2024-01-05", 200, body(day2))]
+    f = spark.read.parquet(write_tables(spark, tmp_path / "t", neo_feed=rows) + "/neo_feed.parquet")
+    ws = str(tmp_path / "ws")
+    load.daily_load(spark, f, ws, dt.date(2024, 1, 4))
+    out = load.daily_load(spark, f, ws, dt.date(2024, 1, 5))
+    got = sorted((r.id, r.searching_date.isoformat(), r.miss_distance_km) for r in out.collect())
+    assert got == [(1, "2024-01-01", 10.0), (2, "2024-01-02", 22.0), (3, "2024-01-04", 30.0),
+                   (4, "2024-01-03", 40.0), (5, "2024-01-05", 50.0)]
+    # The day-1 metrics use the batch before de-duplication: id 2 on 01-02 counts twice.
+    metrics = spark.read.parquet(f"{ws}/runs/as_of=2024-01-04/metrics").first()
+    assert metrics.potentially_hazardous_count == 4
