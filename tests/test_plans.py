@@ -3,6 +3,7 @@ lookups are pre-aggregated and joined by broadcast."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -43,8 +44,14 @@ def test_no_python_udf(spark, sf001, job):
         assert node not in plan
 
 
-def test_flatten_feed_never_shuffles_bodies(spark, sf001):
+def test_flatten_feed_shuffles_only_ids_and_positions(spark, sf001):
+    """Every shuffle of the flatten carries response ids, counts and file positions
+    only; a body, even inside an aggregation buffer, would add other columns."""
     plan = plan_of(feed.flatten_feed(spark, sf001))
-    for block in plan.split("\n\n"):
-        if block.lstrip("(0123456789) ").startswith("Exchange"):
-            assert "body" not in block
+    allowed = {"response_id", "count", "min", "_keep", "_copies"}
+    exchanges = [b for b in plan.split("\n\n") if b.lstrip("(0123456789) ").startswith("Exchange")]
+    assert exchanges
+    for block in exchanges:
+        line = next(x for x in block.splitlines() if x.startswith("Input"))
+        names = {re.sub(r"#\d+L?$", "", c.strip()) for c in line.split(":", 1)[1].strip(" []").split(",")}
+        assert names <= allowed, names
