@@ -8,6 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedflow.session import shared_dir
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+
+    The partition numbers of a layout are used twice (per-partition results and the
+    offsets between partitions); the checkpoint fixes them once, survives the loss of
+    an executor, and holds nothing in executor memory.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows by a total ``order``, numbered 1..k.
@@ -44,8 +57,7 @@ def dense_rank_global(df: DataFrame, value: str, rank_name: str, descending: boo
     order = F.col(value).desc() if descending else F.col(value).asc()
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = df.repartitionByRange(parts, order).withColumn("_part", F.spark_partition_id())
-    local = spread.withColumn("_local", F.dense_rank().over(Window.partitionBy("_part").orderBy(order)))
-    local = local.persist()
+    local = _cut(spread.withColumn("_local", F.dense_rank().over(Window.partitionBy("_part").orderBy(order))))
     distinct_in_part = local.groupBy("_part").agg(F.max("_local").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = distinct_in_part.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -66,7 +78,7 @@ def lay_out(df: DataFrame, order: list[str]) -> DataFrame:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = df.repartitionByRange(parts, *cols).withColumn("_part", F.spark_partition_id())
     w = Window.partitionBy("_part").orderBy(*cols)
-    return spread.withColumn("_pos", F.row_number().over(w)).persist()
+    return _cut(spread.withColumn("_pos", F.row_number().over(w)))
 
 
 def with_predecessor(df: DataFrame, order: list[str], carry: list[str]) -> DataFrame:
