@@ -41,3 +41,11 @@ def test_folder_replay_feeds_the_flatten(spark, sf001, tmp_path):
     assert missing == [(404, "")]
     parsed = feed_ops.parse_responses(got)
     assert parsed.filter("accepted").count() == 3
+
+
+def test_http_fetch_failure_is_a_row_not_an_error():
+    from feedflow.sources.feed_api import fetch
+
+    # Port 9 on the local host is closed here, so the request is refused at once.
+    status, text = fetch({"url": "http://127.0.0.1:9/feed", "timeout_seconds": "5"}, "2024-01-01", "2024-01-07")
+    assert status == 0 and text
