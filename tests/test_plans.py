@@ -55,3 +55,23 @@ def test_flatten_feed_shuffles_only_ids_and_positions(spark, sf001):
         line = next(x for x in block.splitlines() if x.startswith("Input"))
         names = {re.sub(r"#\d+L?$", "", c.strip()) for c in line.split(":", 1)[1].strip(" []").split(",")}
         assert names <= allowed, names
+
+
+def _public_jobs():
+    import inspect
+
+    from feedflow.plans import approaches as a, feed as f, resorts as r, sales as s, staging as st
+
+    for mod in (a, f, r, s, st):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == mod.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+                if name != "require_valid":
+                    yield pytest.param(fn, id=f"{mod.__name__.rsplit('.', 1)[1]}.{name}")
+
+
+@pytest.mark.parametrize("job", list(_public_jobs()))
+def test_no_python_in_any_job_plan(spark, sf001, job):
+    plan = plan_of(job(spark, sf001))
+    for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert node not in plan
