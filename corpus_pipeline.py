@@ -20,7 +20,8 @@ from feedflow.session import run_dir
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return apply_quality_rules(docs).filter("kept").select(docs.columns)
+    judged = apply_quality_rules(docs.withColumn("_row", F.struct(*docs.columns)))
+    return judged.filter("kept").select("_row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

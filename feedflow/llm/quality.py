@@ -76,35 +76,49 @@ def _repeated_words(words: Column) -> Column:
     )
 
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "_stops", "_capitals", "_lines")
+
+
+def _counted(t: Column) -> Column:
+    """A struct of ``COUNTS``; the text is cut into words and lines once."""
+    stops = [*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)]
+
+    def count(pieces: Column, words: Column, lines: Column) -> Column:
+        counts = (
+            F.size(words),
+            F.length(t) - F.size(pieces) + 1,
+            F.size(F.split(t, "[#*$%&|<>]")) - 1,
+            F.size(lines) - F.size(F.array_distinct(lines)),
+            _repeated_words(words),
+            F.size(F.filter(words, lambda w: w.isin(stops))),
+            F.size(F.split(t, "[A-Z]")) - 1,
+            F.size(lines),
+        )
+        return F.struct(*[c.cast("long").alias(name) for name, c in zip(COUNTS, counts, strict=True)])
+
+    lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    return bind(F.split(t, BLANK), lambda p: bind(words_of(p), lambda w: bind(lines, lambda x: count(p, w, x))))
+
+
 def _measured(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with the counts and ratios that rules refer to (same-named columns are
-    replaced)."""
-    t = whole(text)
-    cut = docs.withColumns({
-        "_pieces": F.split(t, BLANK),
-        "_lines": F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")),
-    }).withColumn("_words", words_of(F.col("_pieces")))
-    words, lines = F.col("_words"), F.col("_lines")
-    stops = [*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)]
-    counted = cut.withColumns({
-        "n_words": F.size(words).cast("long"),
-        "word_chars": (F.length(t) - F.size("_pieces") + 1).cast("long"),
-        "n_symbols": (F.size(F.split(t, "[#*$%&|<>]")) - 1).cast("long"),
-        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-        "n_repeat_words": _repeated_words(words).cast("long"),
-        "_stops": F.size(F.filter(words, lambda w: w.isin(stops))),
-        "_capitals": F.size(F.split(t, "[A-Z]")) - 1,
-    })
+    replaced).
+
+    The counts come from a generator of one row: a filter on them would otherwise be moved
+    below this projection, and every count worked out again for each mention in it.
+    """
+    rest = [c for c in docs.columns if c not in COUNTS]
+    counted = docs.select(*rest, F.inline(F.array(_counted(whole(text)))))
     n = F.greatest(F.col("n_words"), F.lit(1))
     return counted.withColumns({
         "repeat_ratio": F.col("n_repeat_words") / n,
         "symbol_ratio": F.col("n_symbols") / n,
-        "dup_line_ratio": F.col("n_dup_lines") / F.greatest(F.size(lines), F.lit(1)),
+        "dup_line_ratio": F.col("n_dup_lines") / F.greatest(F.col("_lines"), F.lit(1)),
         "mean_word_chars": F.col("word_chars") / n,
         "capital_ratio": F.col("_capitals") / F.greatest(F.col("word_chars"), F.lit(1)),
         # one word more than found, so that a short text isn't judged by chance
         "stop_word_ratio": (F.col("_stops") + 1) / n,
-    }).drop("_pieces", "_lines", "_words", "_stops", "_capitals")
+    }).drop("_lines", "_stops", "_capitals")
 
 
 def _broken(rule: Rule) -> Column:
