@@ -111,7 +111,7 @@ def signs(word: str) -> list[str]:
     return ["=" + word, *(word[:n] for n in STEMS if len(word) >= n)] if word else []
 
 
-def _signs_of(labelled: DataFrame) -> DataFrame:
+def _signs_of(sample: DataFrame) -> DataFrame:
     """``doc``, ``toxic`` and each distinct ``sign`` of the document."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +121,7 @@ def _signs_of(labelled: DataFrame) -> DataFrame:
                 columns = [pa.array([doc] * len(found), pa.int64()), pa.array([toxic] * len(found), pa.int32()), found]
                 yield pa.RecordBatch.from_arrays([*columns[:2], pa.array(found, pa.string())], names=["doc", "toxic", "sign"])
 
-    return labelled.select(F.xxhash64("text").alias("doc"), "text", F.col("toxic").cast("int")).mapInArrow(
+    return sample.select("doc", "text", F.col("toxic").cast("int")).mapInArrow(
         split, "doc long, toxic int, sign string"
     )
 
@@ -157,11 +157,14 @@ def fit_toxicity(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Toxicit
 
     About ``most`` rows are used, chosen by a hash of the text; equal texts count once.
     """
-    labelled = labelled.filter(F.col("toxic").isin(0, 1)).dropDuplicates(["text"])
-    n = labelled.count()
-    share = int(min(1.0, most / max(n, 1)) * 1_000_000)
-    sample = labelled.filter(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < share)
     shared_dir(labelled.sparkSession)
+    labelled = labelled.filter(F.col("toxic").isin(0, 1)).select("text", "toxic")
+    share = int(min(1.0, most / max(labelled.count(), 1)) * 1_000_000)
+    sample = (
+        labelled.withColumn("doc", F.xxhash64("text"))
+        .filter(F.pmod(F.xxhash64("doc"), F.lit(1_000_000)) < share)
+        .dropDuplicates(["doc"]).checkpoint()
+    )
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     found = _signs_of(sample)
