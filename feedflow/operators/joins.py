@@ -13,9 +13,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The count stops after ``max_rows + 1`` rows, so the check is cheap even on a large
-    side; a larger side is left to the planner (a shuffle join, which adaptive
+    Every task counts its own rows, so only one number for each reaches the driver. A larger side is left to the planner (a shuffle join, which adaptive
     execution can still turn into a broadcast once the real size is known).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

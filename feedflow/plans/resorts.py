@@ -36,15 +36,6 @@ def members_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _sorted(out)
 
 
-MEMBERS_PER_GROUP_SQL = """
-WITH pairs AS (SELECT DISTINCT resort_name, state FROM resorts),
-per_state AS (SELECT state, count(resort_name) AS n FROM pairs GROUP BY state)
-SELECT p.resort_name, p.state, g.n AS resort_count_per_state
-FROM pairs AS p JOIN per_state AS g ON p.state IS NOT DISTINCT FROM g.state
-ORDER BY resort_count_per_state DESC, p.resort_name NULLS LAST, p.state NULLS LAST
-"""
-
-
 def strip_blanks(c: Column) -> Column:
     """Remove leading and trailing white space (any Unicode space)."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
@@ -64,19 +55,6 @@ def members_per_group_normalized(spark: SparkSession, tables_dir: str) -> DataFr
     return _sorted(members_per_group_op(df, "resort_name", "state", "resort_count_per_state"))
 
 
-MEMBERS_PER_GROUP_NORMALIZED_SQL = """
-WITH cleaned AS (
-  SELECT nullif(lower(regexp_replace(resort_name, '^\\s+|\\s+$', '', 'g')), '') AS resort_name,
-         nullif(upper(regexp_replace(state, '^\\s+|\\s+$', '', 'g')), '') AS state
-  FROM resorts),
-pairs AS (SELECT DISTINCT resort_name, state FROM cleaned),
-per_state AS (SELECT state, count(resort_name) AS n FROM pairs GROUP BY state)
-SELECT p.resort_name, p.state, g.n AS resort_count_per_state
-FROM pairs AS p JOIN per_state AS g ON p.state IS NOT DISTINCT FROM g.state
-ORDER BY resort_count_per_state DESC, p.resort_name NULLS LAST, p.state NULLS LAST
-"""
-
-
 def states_top_k(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` states with the most distinct resort names (ties by state)."""
     df = _resorts(spark, tables_dir).filter(

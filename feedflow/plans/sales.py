@@ -45,16 +45,6 @@ def totals_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.orderBy(F.col("total_price").desc(), F.col("code").asc())
 
 
-TOTALS_BY_CODE_SQL = """
-SELECT c.code, CAST(sum(s.price) AS BIGINT) AS total_price
-FROM price_paid AS s
-JOIN street_codes AS c ON s.street = c.name
-WHERE s.type = 'flat' OR s.type = 'terraced'
-GROUP BY c.code
-ORDER BY total_price DESC, c.code
-"""
-
-
 def totals_by_code_and_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat and terraced sale pairs and totals per area code and year of transfer."""
     sales = _sales(spark, tables_dir).withColumn("year", F.year("date_of_transfer"))
@@ -76,15 +66,6 @@ def _lookup_pairs_from(sales: DataFrame, codes: DataFrame, by: list) -> DataFram
     )
 
 
-TOTALS_BY_CODE_AND_YEAR_SQL = """
-SELECT c.code, CAST(year(s.date_of_transfer) AS INTEGER) AS year, count(*) AS sales,
-       CAST(sum(s.price) AS BIGINT) AS total_price
-FROM price_paid AS s JOIN street_codes AS c ON s.street = c.name
-WHERE s.type = 'flat' OR s.type = 'terraced'
-GROUP BY c.code, year
-"""
-
-
 def unmatched_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale streets that equal no lookup name, with their sales and total price."""
     per_street = (
@@ -336,20 +317,3 @@ def current_totals_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = _lookup_pairs_from(current, _codes(spark, tables_dir), [])
     out = pairs.groupBy("code").agg(F.sum("total_price").cast("long").alias("total_price"))
     return out.orderBy(F.col("total_price").desc(), F.col("code").asc())
-
-
-CURRENT_TOTALS_BY_CODE_SQL = """
-WITH g AS (SELECT transaction_id, bool_or(record_status = 'D') AS deleted
-           FROM price_paid GROUP BY 1),
-r AS (SELECT transaction_id, price, type, street,
-             row_number() OVER (PARTITION BY transaction_id ORDER BY
-               CASE record_status WHEN 'C' THEN 2 WHEN 'A' THEN 1 ELSE 0 END DESC,
-               price DESC, date_of_transfer DESC, type DESC, street DESC NULLS LAST) AS rn
-      FROM price_paid),
-cur AS (SELECT r.* FROM r JOIN g USING (transaction_id) WHERE rn = 1 AND NOT deleted)
-SELECT c.code, CAST(sum(cur.price) AS BIGINT) AS total_price
-FROM cur JOIN street_codes AS c ON cur.street = c.name
-WHERE cur.type = 'flat' OR cur.type = 'terraced'
-GROUP BY c.code
-ORDER BY total_price DESC, c.code
-"""

@@ -23,21 +23,20 @@ COLUMN_TYPES = tuple(zip(ff.APPROACH_COLUMNS, ff.APPROACH_TYPES))
 COLUMNS = ff.APPROACH_COLUMNS
 STORE_DDL = ", ".join(f"{c} {t}" for c, t in COLUMN_TYPES)
 PARTITION = "searching_date"
+# Written once all rows of a new store are in place; readers of the table skip it.
+COMPLETE = "_complete"
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a store is at ``location``: its commit marker is there (a cheap check
-    that lists no partitions), or, for a table written elsewhere, it reads."""
-    try:
-        spark.read.text(f"{location}/_SUCCESS")
-        return True
-    except AnalysisException:
-        pass
-    try:
-        spark.read.schema(STORE_DDL).parquet(location)
-        return True
-    except AnalysisException:
-        return False
+    """Whether a creation was completed at ``location``. Files alone don't make a store: a
+    creation that was stopped leaves some behind."""
+    for marker in (COMPLETE, "_SUCCESS"):
+        try:
+            spark.read.text(f"{location}/{marker}")
+            return True
+        except AnalysisException:
+            pass
+    return False
 
 
 def read_store(spark: SparkSession, location: str) -> DataFrame:
@@ -75,7 +74,9 @@ def create_table(spark: SparkSession, location: str, seed: DataFrame | None = No
     if not exists(spark, location):
         if seed is None:
             seed = spark.createDataFrame([], STORE_DDL)
-        _partitioned_write(seed.select(*COLUMNS), location, "errorifexists")
+        # replaces the same dates that a stopped creation may have written
+        _partitioned_write(seed.select(*COLUMNS), location, "overwrite")
+        spark.range(1).select(F.lit("complete")).write.mode("overwrite").text(f"{location}/{COMPLETE}")
     return read_store(spark, location)
 
 
@@ -107,7 +108,10 @@ def partitions(spark: SparkSession, location: str, dates: list) -> DataFrame:
         rows = spark.read.schema(STORE_DDL).option("basePath", location).parquet(pattern)
     except AnalysisException:
         return empty
-    return rows.select(*COLUMNS).filter(F.col(PARTITION).isin(dates))
+    wanted = F.col(PARTITION).isin([d for d in dates if d is not None])
+    if None in dates:
+        wanted = F.col(PARTITION).isNull() | wanted
+    return rows.select(*COLUMNS).filter(wanted)
 
 
 def _partition_value(d) -> str:

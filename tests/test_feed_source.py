@@ -4,9 +4,12 @@ import datetime as dt
 import json
 
 import duckdb
+import pytest
 
 from feedflow.operators import feed as feed_ops
+from feedflow.plans import load
 from feedflow.sources.feed_api import read_feed_window, sub_windows
+from tables import body, small_feed_map
 
 
 def test_sub_windows_cover_the_range_without_overlap():
@@ -49,3 +52,18 @@ def test_http_fetch_failure_is_a_row_not_an_error():
     # Port 9 on the local host is closed here, so the request is refused at once.
     status, text = fetch({"url": "http://127.0.0.1:9/feed", "timeout_seconds": "5"}, "2024-01-01", "2024-01-07")
     assert status == 0 and text
+
+
+def test_daily_load_from_the_source_stores_every_row(spark, tmp_path):
+    recorded = tmp_path / "answers"
+    recorded.mkdir()
+    (recorded / "2024-01-01_2024-01-04.json").write_text(body(small_feed_map()), encoding="utf-8")
+    feed = read_feed_window(spark, "2024-01-01", "2024-01-04", fetcher="folder", folder=str(recorded))
+    stored = load.daily_load(spark, feed, str(tmp_path / "ws"), dt.date(2024, 1, 4))
+    assert stored.count() == feed_ops.flatten_feed(feed).count() > 0
+
+
+def test_daily_load_raises_when_the_source_has_no_answer(spark, tmp_path):
+    feed = read_feed_window(spark, "2024-01-01", "2024-01-04", fetcher="folder", folder=str(tmp_path))
+    with pytest.raises(ValueError):
+        load.daily_load(spark, feed, str(tmp_path / "ws"), dt.date(2024, 1, 4))

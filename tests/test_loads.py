@@ -83,7 +83,7 @@ def test_incremental_load_and_restart(spark, sf001, feed_rows):
     assert compare.diff(compare.rows_of_spark(load.incremental_load_restart(spark, sf001)), expected) == []
 
 
-STEPS = ["validate", "land", "flatten", "export", "metrics", "create", "stage", "publish", "select"]
+STEPS = ["fetch", "validate", "land", "flatten", "export", "metrics", "create", "stage", "publish", "select"]
 
 
 @pytest.fixture()
