@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedflow.llm.text import bind, read_documents, whole
 
 CONTEXT_CHARS = 40
-BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
 def _digits(match: Column) -> Column:
