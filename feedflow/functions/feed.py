@@ -26,15 +26,22 @@ OBJECT_DDL = (
     ">"
 )
 
-# The response envelope: the date map plus Spark's corrupt-record column, which
-# is set when the body is not valid JSON or does not fit the declared types.
+# Set where a value does not fit the declared types.
 CORRUPT = "_corrupt_record"
-ENVELOPE_DDL = f"struct<near_earth_objects:map<string,array<{OBJECT_DDL}>>,{CORRUPT}:string>"
 
-# The envelope with the date map kept as raw JSON text (for landing every field).
-RAW_ENVELOPE_DDL = f"struct<near_earth_objects:string,{CORRUPT}:string>"
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+def _envelope(date_map: str) -> str:
+    return f"struct<response:struct<near_earth_objects:{date_map}>,whole:boolean,{CORRUPT}:string>"
+
+
+# The envelope with typed objects, with each day as raw JSON text, and with the whole date map
+# as raw text (for landing every field).
+ENVELOPE_DDL = _envelope(f"map<string,array<{OBJECT_DDL}>>")
+DAYS_ENVELOPE_DDL = _envelope("map<string,string>")
+RAW_ENVELOPE_DDL = _envelope("string")
+ITEMS_DDL = f"array<struct<pos:int,raw:string,o:{OBJECT_DDL}>>"
+
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 # Date keys are year-month-day with optional zero padding ("2021-3-7").
 DATE_KEY_FORMAT = "yyyy-M-d"
@@ -58,24 +65,51 @@ APPROACH_COLUMNS = (
 APPROACH_TYPES = ("bigint", "string", "boolean", "double", "double", "double", "double", "date")
 
 
-def parse_envelope(body: Column, status: Column) -> Column:
-    """Parse a response body against the declared envelope, only for status 200."""
-    return F.when(status == 200, F.from_json(body, ENVELOPE_DDL, JSON_OPTIONS))
+def parse_envelope(body: Column, status: Column, ddl: str = ENVELOPE_DDL) -> Column:
+    """Parse a response body against a declared envelope, only for status 200.
+
+    Spark's parser stops after the first JSON value. The body is therefore parsed as one
+    member of an object whose last member, ``whole``, is only reached when nothing but
+    that one value stands in the body.
+    """
+    framed = F.concat(F.lit('{"response":'), body, F.lit(',"whole":true}'))
+    return F.when(status == 200, F.from_json(framed, ddl, JSON_OPTIONS))
+
+
+def day_items(day: Column) -> Column:
+    """The items of one day's raw text: position, raw text and parsed object ``o``.
+
+    An item that is no object has a null ``o`` or one without fields. A day that is no
+    list is one such item; a null day has none.
+    """
+    listed = F.transform(
+        F.from_json(day, "array<string>"),
+        lambda raw, pos: F.struct(pos.cast("int").alias("pos"), raw.alias("raw"), F.from_json(raw, OBJECT_DDL).alias("o")),
+    )
+    no_list = F.array(F.struct(F.lit(0).alias("pos"), day.alias("raw"), F.lit(None).cast(OBJECT_DDL).alias("o")))
+    return F.when(day.isNull(), F.array().cast(ITEMS_DDL)).otherwise(F.coalesce(listed, no_list))
+
+
+def date_map(doc: Column, body: Column) -> Column:
+    """The date map of a parsed envelope, null when there is none.
+
+    One value of another type than declared makes Spark give up the whole map; such a
+    body is parsed again item by item, so only the odd item lacks its fields.
+    """
+    days = parse_envelope(body, F.lit(200), DAYS_ENVELOPE_DDL)["response"]["near_earth_objects"]
+    by_item = F.transform_values(days, lambda _, day: day_items(day)["o"])
+    return F.when(doc[CORRUPT].isNull(), doc["response"]["near_earth_objects"]).when(doc["whole"], by_item)
 
 
-def response_reason(status: Column, doc: Column, body: Column) -> Column:
-    """Whole-response failure reason, or null when the date map is usable.
+def response_reason(status: Column, whole: Column, neo: Column) -> Column:
+    """Whole-response failure reason, or null when the date map ``neo`` is usable.
 
-    A body that Spark could not parse and that is neither a JSON object nor a JSON
-    array is 'unparsable'; a JSON value without a ``near_earth_objects`` object is
-    'no_envelope'.
+    A body that is not one JSON value is 'unparsable'; a JSON value without a
+    ``near_earth_objects`` object is 'no_envelope'.
     """
-    neo = doc["near_earth_objects"]
-    broken = doc.isNull() | doc[CORRUPT].isNotNull()
-    not_json = F.json_object_keys(body).isNull() & F.json_array_length(body).isNull()
     return (
         F.when(status != 200, F.lit("status"))
-        .when(neo.isNull() & broken & not_json, F.lit("unparsable"))
+        .when(~F.coalesce(whole, F.lit(False)), F.lit("unparsable"))
         .when(neo.isNull(), F.lit("no_envelope"))
     )
 

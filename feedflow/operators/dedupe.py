@@ -64,7 +64,7 @@ def drop_copies_wide(df: DataFrame, keys: Sequence[str], max_broadcast: int = RE
     repeated = (
         df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 1").select(*keys)
     )
-    n = repeated.limit(max_broadcast + 1).count()
+    n = repeated.count()
     if n == 0:
         return df
     if n > max_broadcast:

@@ -30,12 +30,11 @@ def parse_responses(feed: DataFrame, dedupe: bool = True) -> DataFrame:
         feed = drop_copies_wide(feed, ["response_id"])
     doc = ff.parse_envelope(F.col("body"), F.col("http_status"))
     parsed = feed.select(*RESPONSE_COLUMNS, "body", doc.alias("doc"))
-    reason = ff.response_reason(F.col("http_status"), F.col("doc"), F.col("body"))
-    staged = parsed.select(
-        *RESPONSE_COLUMNS,
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.col("doc.near_earth_objects")).alias("neo"),
+    mapped = parsed.select(
+        *RESPONSE_COLUMNS, F.col("doc.whole").alias("whole"), ff.date_map(F.col("doc"), F.col("body")).alias("neo")
     )
+    reason = ff.response_reason(F.col("http_status"), F.col("whole"), F.col("neo"))
+    staged = mapped.select(*RESPONSE_COLUMNS, reason.alias("reason"), F.when(reason.isNull(), F.col("neo")).alias("neo"))
     return staged.withColumn(
         "accepted", F.col("reason").isNull() & ff.map_is_valid(F.col("neo"))
     )

@@ -82,24 +82,38 @@ def resort_key(name: Column) -> Column:
     return F.trim(F.regexp_replace(letters, r"(?U)\s+", " "))
 
 
-# Folded keys at least this long that differ by one edit from their sorted neighbour
-# in the same state are taken for one resort (a typo); shorter keys must match exactly.
-TYPO_MIN_LENGTH = 8
+ANY_LETTER = "\u0001"
+
+
+def _strongest_neighbour(keys: DataFrame, candidate: Column) -> DataFrame:
+    """``keys`` with ``near``: the most frequent candidate at most one edit away, itself included.
+
+    Two keys are one edit apart exactly if they share a pattern: a key with one letter
+    left open, or with an open letter put in. Keys of one pattern differ in that letter
+    alone, so there are few of them however many names a state has.
+    """
+    key, n = F.col("key"), F.length("key")
+    at = F.sequence(F.lit(0), n)
+    replaced = F.transform(
+        at, lambda i: F.concat(F.substr(key, F.lit(1), i - 1), F.lit(ANY_LETTER), F.substr(key, i + 1, n))
+    )
+    inserted = F.transform(at, lambda i: F.concat(F.substr(key, F.lit(1), i), F.lit(ANY_LETTER), F.substr(key, i + 1, n)))
+    spread = keys.withColumn("pattern", F.explode(F.array_distinct(F.concat(replaced, inserted))))
+    same = Window.partitionBy("state", "digits", "pattern")
+    best = F.max(F.when(candidate, F.struct("rows", "key"))).over(same)
+    return spread.withColumn("near", best).groupBy(*keys.columns).agg(F.max("near").alias("near"))
 
 
 def resort_name_dedupe_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of differently written resort names that denote one resort in a state.
 
     Names fold to a key (see ``resort_key``: accents, case, punctuation and blanks do
-    not matter) and states are trimmed and upper-cased. Within a state the distinct
-    keys are sorted and each is compared with the one before it only: one edit apart
-    (for keys of at least ``TYPO_MIN_LENGTH`` characters) continues the group, so a
-    typo joins its neighbour without comparing all pairs. The sort and the group
-    numbering run over range partitions of the whole table, so no state is held in
-    one task. The group's canonical name
-    is its most frequent spelling (ties: the smallest). One row per distinct spelling:
-    state, resort_name, canonical_name, spellings (distinct spellings in the group)
-    and rows (rows with this spelling).
+    not matter) and states are trimmed and upper-cased. A key is taken for a typo of
+    another that is one edit away, has the same digits and occurs in more rows, unless
+    that one is a typo itself; so numbered resorts stay apart and no chain of edits
+    forms. The group's canonical name is its most frequent spelling (ties: the
+    smallest). One row per distinct spelling: state, resort_name, canonical_name,
+    spellings (distinct spellings in the group) and rows (rows with this spelling).
     """
     df = _resorts(spark, tables_dir).filter(F.col("resort_name").isNotNull())
     df = df.select(
@@ -108,19 +122,14 @@ def resort_name_dedupe_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
         resort_key(F.col("resort_name")).alias("key"),
     )
     spellings = df.groupBy("state", "key", "resort_name").agg(F.count(F.lit(1)).alias("rows"))
-    keys = spellings.select("state", "key").distinct()
-    # Sorted by (state, key) over the whole table: a state with many names is spread
-    # over several tasks, and each key is compared with its predecessor only.
-    scanned = ranking.with_predecessor(keys, ["state", "key"], ["state", "key"])
-    near = (
-        F.col("_has_prev")
-        & F.col("state").eqNullSafe(F.col("_prev_state"))
-        & (F.length("key") >= TYPO_MIN_LENGTH)
-        & (F.levenshtein(F.col("key"), F.col("_prev_key"), 1) != -1)
-    )
-    starts = scanned.withColumn("_start", ~near)
-    groups = ranking.running_count(starts, "_start", "group").select(
-        F.col("state").alias("_g_state"), F.col("key").alias("_g_key"), "group"
+    keys = spellings.groupBy("state", "key").agg(F.sum("rows").alias("rows"))
+    keys = keys.withColumn("digits", F.regexp_replace("key", r"\D", ""))
+    stronger = F.col("near.rows") > F.col("rows")
+    leading = _strongest_neighbour(keys, F.lit(True)).withColumn("leads", ~stronger).drop("near")
+    groups = _strongest_neighbour(leading, F.col("leads")).select(
+        F.col("state").alias("_g_state"),
+        F.col("key").alias("_g_key"),
+        F.when(stronger, F.col("near.key")).otherwise(F.col("key")).alias("group"),
     )
     same = F.col("state").eqNullSafe(F.col("_g_state")) & (F.col("key") == F.col("_g_key"))
     tagged = spellings.join(groups, same).select("state", "key", "resort_name", "rows", "group")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedflow.functions import feed as ff
 
-LANDED_DDL = "response_id BIGINT, near_earth_objects MAP<STRING, ARRAY<STRING>>"
+LANDED_DDL = "response_id BIGINT, near_earth_objects MAP<STRING, STRING>"
 CSV_COLUMNS = ff.APPROACH_COLUMNS
 CSV_DDL = ", ".join(f"{c} {t}" for c, t in zip(ff.APPROACH_COLUMNS, ff.APPROACH_TYPES))
 # CSV settings for an exact round trip: RFC-style quote doubling, no white-space
@@ -40,9 +40,9 @@ CSV_READ_OPTIONS = {
 def raw_date_map(body: Column, status: Column) -> Column:
     """The text of the body's ``near_earth_objects`` value, for status 200 bodies whose
     value is a JSON object; null otherwise."""
-    doc = F.when(status == 200, F.from_json(body, ff.RAW_ENVELOPE_DDL, ff.JSON_OPTIONS))
-    raw = doc["near_earth_objects"]
-    return F.when(F.json_object_keys(raw).isNotNull(), raw)
+    doc = ff.parse_envelope(body, status, ff.RAW_ENVELOPE_DDL)
+    raw = doc["response"]["near_earth_objects"]
+    return F.when(doc["whole"] & F.json_object_keys(raw).isNotNull(), raw)
 
 
 def landed_lines(responses: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def land_json(responses: DataFrame, folder: str) -> None:
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed documents parsed back: response_id and the date map (objects as raw text)."""
+    """Landed documents parsed back: response_id and the date map (days as raw text)."""
     text = spark.read.text(folder)
     doc = F.from_json(F.col("value"), LANDED_DDL, {"mode": "FAILFAST"})
     return text.select(doc.alias("d")).select("d.response_id", "d.near_earth_objects")

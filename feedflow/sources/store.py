@@ -48,19 +48,26 @@ def _writers(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _partitioned_write(df: DataFrame, location: str, mode: str) -> None:
+def _write(df: DataFrame, location: str) -> None:
+    """Replace the dates of ``df`` at ``location``; rows are written by the tasks that hold them."""
+    writer = df.select(*COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(PARTITION).parquet(location)
+
+
+def _by_date(df: DataFrame) -> DataFrame:
     # Range-partition on (date, id): each task writes a contiguous run of dates, so a
     # date lands in one or a few files, and a date holding a large share of the rows
     # is split across several tasks by the sampled range bounds. The explicit count
     # keeps adaptive execution from merging all writers into one task.
-    (
-        df.select(*COLUMNS)
-        .repartitionByRange(_writers(df), PARTITION, "id")
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(location)
-    )
+    return df.repartitionByRange(_writers(df), PARTITION, "id")
+
+
+def _require_keys(seed: DataFrame) -> None:
+    """Raise unless every row has an id and a date that no other row shares."""
+    rows = seed.groupBy("id", PARTITION).agg(F.count("*").alias("rows"))
+    bad = rows.filter(F.col("id").isNull() | F.col(PARTITION).isNull() | (F.col("rows") > 1)).first()
+    if bad is not None:
+        raise ValueError(f"seed has {bad['rows']} rows of id {bad['id']} and date {bad[PARTITION]}; keys are required and unique")
 
 
 def create_table(spark: SparkSession, location: str, seed: DataFrame | None = None) -> DataFrame:
@@ -68,27 +75,31 @@ def create_table(spark: SparkSession, location: str, seed: DataFrame | None = No
 
     An existing store is left as it is, so running this twice equals running it once.
     A new store starts empty, or with the rows of ``seed`` (an existing approach table
-    moved into the partitioned layout). Keys must be non-null and unique; the upsert
-    validates that before any write, since Parquet does not enforce it.
+    moved into the partitioned layout). A seed with a null id or date, or with a repeated
+    key, raises before anything is written.
     """
     if not exists(spark, location):
         if seed is None:
             seed = spark.createDataFrame([], STORE_DDL)
+        _require_keys(seed)
         # replaces the same dates that a stopped creation may have written
-        _partitioned_write(seed.select(*COLUMNS), location, "overwrite")
+        _write(_by_date(seed), location)
         spark.range(1).select(F.lit("complete")).write.mode("overwrite").text(f"{location}/{COMPLETE}")
     return read_store(spark, location)
 
 
 def stage(df: DataFrame, staging: str) -> None:
     """Write the complete new content of some store partitions to a staging folder."""
-    _partitioned_write(df, staging, "overwrite")
+    _write(_by_date(df), staging)
 
 
 def publish(spark: SparkSession, staging: str, location: str) -> None:
-    """Replace the store partitions present in ``staging``; other dates keep their files."""
+    """Replace the store partitions present in ``staging``; other dates keep their files.
+
+    Staged files hold whole runs of dates already, so they are copied without a shuffle.
+    """
     staged = spark.read.schema(STORE_DDL).parquet(staging)
-    _partitioned_write(staged, location, "overwrite")
+    _write(staged, location)
 
 
 def dates_of(df: DataFrame) -> list:

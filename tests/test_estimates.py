@@ -140,3 +140,15 @@ def test_resort_fuzzy_joins_one_edit_typos_only(spark, tmp_path):
     assert got[("CA", "Powder Hollow Ski Area")][1] == 1
     assert got[("CA", "Ax")][1] == 1 and got[("CA", "Ay")][1] == 1
     assert got[("NV", "Powder Holow Ski Resort")] == ("Powder Holow Ski Resort", 1)
+
+
+def test_resort_fuzzy_keeps_numbered_resorts_apart(spark, tmp_path):
+    # Made-up names: numbered resorts, a typo in the first letter, a typo of that typo.
+    rows = [(f"Summit Peak {i}", "CO") for i in (1, 2, 2, 3, 3, 3)]
+    rows += [("Granite Bowl", "CO")] * 3 + [("Cranite Bowl", "CO")] * 2 + [("Cranite Bow", "CO"), ("?!", None)]
+    d = write_tables(spark, tmp_path, resorts=rows)
+    got = {r.resort_name: r.canonical_name for r in resorts.resort_name_dedupe_fuzzy(spark, d).collect()}
+    assert got == {
+        **{f"Summit Peak {i}": f"Summit Peak {i}" for i in (1, 2, 3)},
+        "Granite Bowl": "Granite Bowl", "Cranite Bowl": "Granite Bowl", "Cranite Bow": "Cranite Bow", "?!": "?!",
+    }

@@ -2,8 +2,14 @@
 
 import datetime as dt
 
+import pytest
+from tables import FEED_DDL, approach, body
+
+from feedflow.plans import load
 from feedflow.sources import store
 
+DAY = dt.date(2024, 1, 1)
+
 
 def _rows(spark, *rows):
     return spark.createDataFrame([(i, "x", False, 1.0, 2.0, 3.0, 4.0, d) for i, d in rows], store.STORE_DDL)
@@ -23,3 +29,30 @@ def test_stopped_creation_is_done_again(spark, tmp_path):
     seed = _rows(spark, *[(i, dt.date(2024, 1, 1 + i)) for i in range(5)])
     assert store.create_table(spark, str(at), seed).count() == 5
     assert store.create_table(spark, str(at), _rows(spark)).count() == 5
+
+
+@pytest.mark.parametrize("odd", [(None, DAY), (7, None), (1, DAY)])
+def test_seed_without_a_proper_key_is_refused(spark, tmp_path, odd):
+    at = str(tmp_path / "store")
+    with pytest.raises(ValueError, match="keys are required and unique"):
+        store.create_table(spark, at, _rows(spark, (1, DAY), odd))
+    assert not (tmp_path / "store").exists()
+
+
+def test_backfill_stopped_while_publishing_is_completed(spark, tmp_path, monkeypatch):
+    # Two made-up responses for one date; the second publish loses the date's folder and stops.
+    rows = [
+        (i, dt.datetime(2024, 1, i), "2024-01-01", "2024-01-01", 200, body({"2024-01-01": [approach(i, 5)]})) for i in (1, 2)
+    ]
+    feed = spark.createDataFrame(rows, FEED_DDL)
+    ws = str(tmp_path)
+    load.backfill(spark, feed.filter("response_id = 1"), f"{ws}/store", ws)
+
+    def stop(*_):
+        (tmp_path / "store" / "searching_date=2024-01-01").rename(tmp_path / "lost")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(store, "publish", stop)
+        load.backfill(spark, feed, f"{ws}/store", ws)
+    assert sorted(r["id"] for r in load.backfill(spark, feed, f"{ws}/store", ws).collect()) == [1, 2]
