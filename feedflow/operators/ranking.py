@@ -48,23 +48,14 @@ def dense_rank_global(df: DataFrame, value: str, rank_name: str, descending: boo
     """``df`` with the dense rank of ``value`` over the whole table (1 = largest when
     ``descending``); rows with a null value must be filtered out first.
 
-    A window without a partition would move every row into one task. Instead rows are
-    range-partitioned by the value (equal values land in one partition), each
-    partition ranks its own rows, and a rank is its rank in the partition plus the
-    distinct values of the partitions before it. Only one number per partition is
-    combined across partitions, and it is broadcast (one row per partition).
+    A window without a partition would move every row into one task. Instead the distinct
+    values are laid out in order and numbered, and joined back. Rows that share a value
+    are never sorted, so a common value costs no more than a rare one.
     """
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = df.repartitionByRange(parts, order).withColumn("_part", F.spark_partition_id())
-    local = _cut(spread.withColumn("_local", F.dense_rank().over(Window.partitionBy("_part").orderBy(order))))
-    distinct_in_part = local.groupBy("_part").agg(F.max("_local").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = distinct_in_part.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = local.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(rank_name, (F.col("_local") + F.col("_offset")).cast("int")).drop(
-        "_part", "_local", "_offset"
-    )
+    laid = lay_out(df.select(value).distinct(), [value])
+    ranked = running_sum(laid.withColumn("_one", F.lit(1)), "_one", "_nth")
+    nth = F.lit(laid.count() + 1) - F.col("_nth") if descending else F.col("_nth")
+    return df.join(ranked.select(value, nth.cast("int").alias(rank_name)), value).select(*df.columns, rank_name)
 
 
 def lay_out(df: DataFrame, order: list[str]) -> DataFrame:

@@ -149,23 +149,12 @@ FROM r JOIN g USING (transaction_id) WHERE rn = 1 AND NOT deleted
 def median_price_by_type_and_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact lower median price (position ceil(n/2) ascending) per type and year.
 
-    Sales are counted per (type, year, price) (a partial aggregation), then laid out in
-    (type, year, price) order over range partitions of the whole table, so a type and
-    year holding most sales is spread over several tasks. A global running count,
-    less the count before the group's first price (one row per group), is each
-    price's position in its group; the median is the first price reaching ceil(n/2).
+    Every task counts the prices it meets for each type and year, and only those counts
+    are shuffled, so what a group needs grows with its distinct prices, not its sales.
     """
-    year = F.year("date_of_transfer").alias("year")
-    counts = _sales(spark, tables_dir).groupBy("type", year, "price").agg(F.count(F.lit(1)).alias("c"))
-    laid = ranking.running_sum(ranking.lay_out(counts, ["type", "year", "price"]), "c", "_through")
-    groups = laid.groupBy("type", "year").agg(
-        F.min(F.col("_through") - F.col("c")).alias("_before"), F.sum("c").alias("n")
-    )
-    # One row per (type, year): property types times calendar years, a bounded table.
-    placed = laid.join(F.broadcast(groups), ["type", "year"])
-    reached = placed.filter(F.col("_through") - F.col("_before") >= F.ceil(F.col("n") / 2))
-    return reached.groupBy("type", "year").agg(
-        F.first("n").cast("long").alias("sales"), F.min("price").alias("median_price")
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)")
+    return _sales(spark, tables_dir).groupBy("type", F.year("date_of_transfer").alias("year")).agg(
+        F.count(F.lit(1)).alias("sales"), median.cast("long").alias("median_price")
     )
 
 
@@ -222,16 +211,9 @@ SALE_COLUMNS = (
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sale rows delivered two or more times with all twelve columns equal.
-
-    A first pass shuffles only a 64-bit hash of each row; rows whose hash occurs more
-    than once are then grouped exactly on all twelve columns (nulls equal nulls), so
-    the wide rows of unique deliveries never move.
-    """
-    sales = _sales(spark, tables_dir).withColumn("_h", F.xxhash64(*SALE_COLUMNS))
-    repeated = sales.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_h")
-    candidates = sales.join(broadcast_if_small(repeated), "_h", "left_semi")
-    g = candidates.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Sale rows delivered two or more times with all twelve columns equal (nulls equal
+    nulls): one read and one grouping, in which copies collapse before the shuffle."""
+    g = _sales(spark, tables_dir).groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return g.filter("copies >= 2").select("transaction_id", "record_status", "copies")
 
 

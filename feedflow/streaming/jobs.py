@@ -19,11 +19,6 @@ from feedflow.operators.joins import broadcast_if_small
 from feedflow.sources import store
 
 
-# Largest list of batch ids passed as a literal filter (it prunes log folders); more
-# ids are matched with a semi join instead.
-LITERAL_IDS_MAX = 10_000
-
-
 def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -105,14 +100,23 @@ def price_totals_stream(
     spark: SparkSession, source: str, schema, codes: DataFrame, output: str, checkpoint: str
 ) -> None:
     """Running flat and terraced sale totals per code, sales streaming against a fixed
-    lookup (joined as a broadcast when its measured size allows)."""
+    lookup.
+
+    The stream keeps one total per street. Codes are joined to those totals when a
+    micro-batch is written, so a street with many codes multiplies one row, not its sales.
+    """
     sales = read_stream(spark, source, schema).filter(
         F.col("type").isin("flat", "terraced") & F.col("street").isNotNull()
     )
     lookup = broadcast_if_small(codes.filter(F.col("name").isNotNull()).select("name", "code"))
-    pairs = sales.join(lookup, sales["street"] == lookup["name"])
-    totals = pairs.groupBy("code").agg(F.sum("price").cast("long").alias("total_price"))
-    _start(totals, checkpoint, _overwrite_result(output), mode="complete")
+    per_street = sales.groupBy("street").agg(F.sum("price").alias("street_price"))
+
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        pairs = batch.join(lookup, batch["street"] == lookup["name"])
+        totals = pairs.groupBy("code").agg(F.sum("street_price").cast("long").alias("total_price"))
+        totals.write.mode("overwrite").parquet(output)
+
+    _start(per_street, checkpoint, write_batch, mode="complete")
 
 
 def staged_upsert_stream(
@@ -141,20 +145,14 @@ def staged_upsert_stream(
     def apply(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").partitionBy("batch_id").parquet(f"{log_dir}/epoch={epoch}")
         log = spark.read.parquet(log_dir).drop("epoch")
-        touched = [r[0] for r in batch.select("batch_id").distinct().collect()]
-        dates = store.dates_of(log.filter(F.col("batch_id").isin(touched)))
+        dates = store.dates_of(log.join(batch.select("batch_id").distinct(), "batch_id", "left_semi"))
         if not dates:
             return
         on_dates = F.col("searching_date").isin([d for d in dates if d is not None]) | (
             F.col("searching_date").isNull() if None in dates else F.lit(False)
         )
         relevant = log.filter(on_dates).select("batch_id").distinct()
-        ids = [r[0] for r in relevant.limit(LITERAL_IDS_MAX + 1).collect()]
-        if len(ids) <= LITERAL_IDS_MAX:
-            rows = log.filter(F.col("batch_id").isin(ids))  # prunes the log's folders
-        else:
-            rows = log.join(relevant, "batch_id", "left_semi")
-        kept = merge.kept_rows(rows)
+        kept = merge.kept_rows(log.join(relevant, "batch_id", "left_semi"))
         verdicts = merge.batch_verdicts(kept)
         winners = merge.winners(merge.applied_rows(kept.filter(on_dates), verdicts))
         content = merge.merge_into(base.filter(on_dates), winners).persist()

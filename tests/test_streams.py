@@ -2,7 +2,11 @@
 out-of-order arrival and restarts."""
 
 import datetime as dt
+from collections import Counter
 
+import duckdb
+
+import brute_feed as bf
 import compare
 from feedflow.operators import merge
 from feedflow.plans import feed, sales, streams
@@ -33,9 +37,11 @@ def test_stream_price_totals_equal_batch(spark, sf001):
 
 def test_stream_fetch_counts(spark, sf001):
     got = {r.day: (r.responses, r.accepted) for r in streams.stream_fetch_counts_by_day(spark, sf001).collect()}
-    outcomes = feed.feed_fetch_outcomes(spark, sf001).collect()
-    assert sum(v[0] for v in got.values()) == sum(r.responses for r in outcomes)
-    assert sum(v[1] for v in got.values()) == sum(r.accepted for r in outcomes)
+    rows = duckdb.sql(f"SELECT * FROM read_parquet('{sf001}/neo_feed.parquet')").df().to_dict("records")
+    day = lambda r: r["requested_at"].date()
+    responses = Counter(map(day, bf.distinct_responses(rows)))
+    accepted = Counter(day(r) for r, _neo in bf.accepted_responses(rows))
+    assert got == {d: (n, accepted[d]) for d, n in responses.items()}
 
 
 D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
