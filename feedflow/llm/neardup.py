@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.llm.components import connected_components
-from feedflow.llm.text import read_documents
+from feedflow.llm.text import number_rows, read_documents
 from feedflow.session import shared_dir
 
 SEED = 42
@@ -140,6 +140,12 @@ def link_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     return tiles.repartition("tile").sortWithinPartitions("tile", "ones").mapInArrow(compare, "a long, b long")
 
 
+def _rooted(classes: DataFrame, radius: int) -> DataFrame:
+    """``classes``, one row for each ``fp``, with ``root``, the same for all in reach."""
+    members = connected_components(link_fingerprints(classes.select("fp"), radius)).withColumnRenamed("node", "fp")
+    return classes.join(members, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``doc_id``, ``fp`` and ``component_id`` (the least ``doc_id`` in reach over links of at
     most ``radius`` differing bits) for every row of ``docs``.
@@ -149,28 +155,26 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     """
     shared_dir(docs.sparkSession)
     prints = add_simhash(docs.select("doc_id", "text"), "text", shingle).select("doc_id", "fp").checkpoint()
-    classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    members = connected_components(link_fingerprints(classes.select("fp"), radius)).withColumnRenamed("node", "fp")
-    rooted = classes.join(members, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = _rooted(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), radius)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return prints.join(rooted.select("fp", "root").join(named, "root").select("fp", "component_id"), "fp")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` that lead their group of near-duplicates, one for each group.
+    """Exactly one row of ``docs`` for each group of near-duplicates: the one with the least
+    ``doc_id``, or any if none has an id.
 
-    Where several rows carry the leading id, one of them stays; only those rows are
-    compared as a whole.
+    Rows are told apart by number, so different texts stay even if their ids are null or
+    equal.
     """
-    groups = near_duplicate_groups(docs, shingle, radius)
-    leads = (
-        groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy(F.col("doc_id").alias("_lead")).agg(F.count("*").alias("_rows")).checkpoint()
-    )
-    named = F.col("doc_id").eqNullSafe(F.col("_lead"))
-    once = docs.join(leads.filter("_rows = 1"), named, "left_semi")
-    repeated = docs.join(leads.filter("_rows > 1"), named, "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated)
+    shared_dir(docs.sparkSession)
+    rows = number_rows(docs)
+    texts = rows.select("row", "doc.doc_id", "doc.text")
+    prints = add_simhash(texts, "text", shingle).select("row", "doc_id", "fp").checkpoint()
+    lead = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("lead")
+    rooted = _rooted(prints.groupBy("fp").agg(lead), radius)
+    leads = rooted.groupBy("root").agg(F.min("lead").alias("lead")).select("lead.row")
+    return rows.join(leads, "row", "left_semi").select("doc.*")
 
 
 def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

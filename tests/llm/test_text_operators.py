@@ -85,6 +85,14 @@ def test_near_duplicates_match_all_pairs(spark, docs, monkeypatch):
     assert neardup.near_duplicate_groups(docs).count() == len(TEXTS)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = ["red apples fall early", "nine boats left port", "cold rain all week", "she sold old maps", "nine boats left port"]
+    rows = list(zip([None, None, 7, 7, 3], texts, strict=True))
+    kept = neardup.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in kept) == sorted(set(texts))
+    assert (3, texts[1]) in [tuple(r) for r in kept]
+
+
 def test_fingerprints_and_search(spark, docs):
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "text")
     prints = fingerprints.add_fingerprints(rows, ["row"]).join(rows, "row").collect()
