@@ -17,6 +17,15 @@ from feedflow.llm.text import bind, read_documents, whole
 
 CONTEXT_CHARS = 40
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+# How many characters an IBAN has in all, by the countries that use that length.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO DZ GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
 
 
 def _digits(match: Column) -> Column:
@@ -53,6 +62,12 @@ def _card(match: Column) -> Column:
     return F.length(d).between(16, 19) & luhn_valid(d)
 
 
+def _iban_pattern() -> str:
+    """Each country's length exactly, so what follows an account is never taken for a part of it."""
+    ends = (f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items())
+    return rf"\b(?:{'|'.join(ends)})\b"
+
+
 @dataclass(frozen=True)
 class Kind:
     """What a kind of personal data looks like.
@@ -89,9 +104,7 @@ KINDS = (
         "phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]",
         lambda m: F.length(_digits(m)).between(8, 15), 0.7, "phone|call|tel|mobile|fax",
     ),
-    Kind(
-        "iban", "[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+\b", mod97_valid, 0.9, "iban|account|bank",
-    ),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", _iban_pattern(), mod97_valid, 0.9, "iban|account|bank"),
     Kind("access_key", "AKIA", r"\bAKIA[0-9A-Z]{16}\b", lambda m: F.lit(True), 0.9, "key|aws|access"),
     Kind(
         "secret", "(?i)(?:token|password|secret)", r"(?<==|= |: |=\"|= \"|: \")\b[A-Za-z0-9+/_-]{12,}+",

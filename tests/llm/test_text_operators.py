@@ -60,6 +60,22 @@ def test_personal_data_spans_and_redaction(docs):
     assert redacted[:8] == TEXTS[:8] and redacted[11] == "call <PHONE> now"
 
 
+def spans_of(spark, texts):
+    """What is found in each text, in order."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = pii.find_personal_data(rows).orderBy("doc_id").collect()
+    return [[(s["kind"], r["text"][s["start"] : s["end"]]) for s in r["findings"]] for r in found]
+
+
+def test_accounts_end_where_their_country_says(spark):
+    # published sample accounts, in made-up sentences
+    accounts = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO9386011117947", "FR1420041010050500013M02606"]
+    texts = [f"{a}{rest}" for a in accounts for rest in ("", " Bitte", " BITTE ZAHLEN", " A1 now", ", thanks")]
+    found = [[span for kind, span in spans if kind == "iban"] for spans in spans_of(spark, texts)]
+    assert found == [[a] for a in accounts for _ in range(5)]
+    assert spans_of(spark, ["DE89370400440532013001 Bitte", "DE8937040044053201300 Bitte"]) == [[], []]
+
+
 def test_near_duplicates_match_all_pairs(spark, docs, monkeypatch):
     monkeypatch.setattr(neardup, "TILE", 40)
     rng = np.random.default_rng(5)
