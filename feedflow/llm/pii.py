@@ -17,6 +17,8 @@ from feedflow.llm.text import bind, read_documents, whole
 
 CONTEXT_CHARS = 40
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+# What a secret is called.
+SECRET_NAMES = "token|password|passwd|secret|key"
 # How many characters an IBAN has in all, by the countries that use that length.
 IBAN_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -107,8 +109,10 @@ KINDS = (
     Kind("iban", "[A-Z]{2}[0-9]{2}", _iban_pattern(), mod97_valid, 0.9, "iban|account|bank"),
     Kind("access_key", "AKIA", r"\bAKIA[0-9A-Z]{16}\b", lambda m: F.lit(True), 0.9, "key|aws|access"),
     Kind(
-        "secret", "(?i)(?:token|password|secret)", r"(?<==|= |: |=\"|= \"|: \")\b[A-Za-z0-9+/_-]{12,}+",
-        lambda m: m.rlike("[0-9]"), 0.3, "(?:token|password|passwd|secret|key)[\"']?\\s*[=:]\\s*[\"']?$",
+        "secret", rf"(?i)(?:{SECRET_NAMES})[\"']?\s*+[=:]",
+        # the first two tests are cheap and leave few places to look back from
+        rf"(?<=[=:\s\"'])\b(?=[A-Za-z0-9+/_-]{{12}})(?<=[=:]\s{{0,{CONTEXT_CHARS}}}[\"']?)[A-Za-z0-9+/_-]++",
+        lambda m: m.rlike("[0-9]"), 0.3, rf"(?:{SECRET_NAMES})[\"']?\s*[=:]\s*[\"']?$",
     ),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")

@@ -76,6 +76,15 @@ def test_accounts_end_where_their_country_says(spark):
     assert spans_of(spark, ["DE89370400440532013001 Bitte", "DE8937040044053201300 Bitte"]) == [[], []]
 
 
+def test_secrets_after_every_name_separator_and_quote(spark):
+    secret = "a1b2c3d4e5f6g7"  # made up for the test
+    names = ["token", "PASSWORD", "passwd", "client_secret", "api_key"]
+    forms = ["{} = {}", "{}={}", "{}: {}", "{}:{}", "{}='{}'", "{} = '{}'", '"{}":"{}"', '"{}" : "{}"', "{}:  {}", "{} =\n\t{}"]
+    texts = [form.format(name, secret) for name in names for form in forms]
+    assert spans_of(spark, texts) == [[("secret", secret)]] * len(texts)
+    assert spans_of(spark, [f"see {secret}", f"page = {secret}", "key = short1"]) == [[], [], []]
+
+
 def test_near_duplicates_match_all_pairs(spark, docs, monkeypatch):
     monkeypatch.setattr(neardup, "TILE", 40)
     rng = np.random.default_rng(5)
