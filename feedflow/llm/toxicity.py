@@ -31,8 +31,10 @@ LOOKALIKES = {
 FILLERS = ".-_*'~^"
 EDGES = ".,;:!?\"'()[]{}<>#*$%&|-_"
 SPACED = re.compile(r"(?<!\S)(?:\S[ .*_-]+){3,}\S(?!\S)")
-SIGN_INSIDE = re.compile(r"[^\W\d_].*[\d@$!|+(€*._~^-].*[^\W\d_]|^[\d@$!|+(€*]+[^\W\d_]")
+LETTER = re.compile(r"[^\W\d_]")
+SIGN = re.compile(rf"[\d{re.escape(''.join(LOOKALIKES))}._~^-]")
 DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
+DOUBLED = re.compile(r"(.)\1")
 # Log-costs of the channel: a sign for a letter, a dropped filler, a repeated letter.
 SIGN_COST, FILLER_COST, REPEAT_COST = 1.0, 0.5, 0.2
 
@@ -53,13 +55,14 @@ class CharacterModel:
     pairs: dict[str, float]
     unseen: float = -9.0
 
-    def restore(self, word: str) -> str:
-        """The likeliest word behind ``word``, by Viterbi over its lattice of letters."""
+    def restore(self, word: str, shorten: bool = True) -> str:
+        """The likeliest word behind ``word``, by Viterbi over its lattice of letters. A
+        repeated letter may be dropped only to ``shorten`` drawn-out words."""
         best = {"^": (0.0, "")}
         before = ""
         for c in word:
             options = [(c, 0.0)] if c.isalpha() else [(x, SIGN_COST) for x in LOOKALIKES.get(c, "")]
-            skip = REPEAT_COST if c == before else FILLER_COST if c in FILLERS else None
+            skip = REPEAT_COST if shorten and c == before else FILLER_COST if c in FILLERS else None
             after: dict[str, tuple[float, str]] = {}
             for last, (score, path) in best.items():
                 steps = [(x, score + self.pairs.get(last + x, self.unseen) - cost, path + x) for x, cost in options]
@@ -83,9 +86,13 @@ class ToxicityModel:
     seen: dict[str, float] = field(default_factory=dict)
 
     def _word(self, token: str) -> float:
-        forms = {token.strip(EDGES)}
-        if SIGN_INSIDE.search(token) or DRAWN_OUT.search(token):
-            forms.add(self.letters.restore(token.rstrip(".,;:?")))
+        bare = token.strip(EDGES)
+        forms = {bare}
+        for w in {bare, token.rstrip(".,;:?")}:  # a sign at the edge is a letter or punctuation
+            if LETTER.search(w) and SIGN.search(w) or DRAWN_OUT.search(w):
+                forms.add(self.letters.restore(w))
+                if DOUBLED.search(w):
+                    forms.add(self.letters.restore(w, shorten=False))
         return max((self.evidence.get(s, 0.0) for w in forms for s in signs(w)), default=0.0)
 
     def score(self, text: str | None) -> float:

@@ -207,6 +207,13 @@ def test_disguised_words_are_restored():
     assert [model.restore(w) for w in ("1d10t", "l0s3r", "s.t.u.p.i.d", "stuuupid")] == ["idiot", "loser", "stupid", "stupid"]
 
 
+def test_words_with_signs_after_their_last_letter_are_scored():
+    pairs = {a + b: -1.0 for word in ("^idiot$", "^bullshit$") for a, b in zip(word, word[1:])}
+    model = toxicity.ToxicityModel({"=idiot": 5.0, "=bullshit": 5.0}, toxicity.CharacterModel(pairs), -1.0, -1.0)
+    assert all(model.score(f"what an {w} here") > 0.5 for w in ("idi07", "idi07!", "bullsh!7", "(idi0t)", "1d10t"))
+    assert all(model.score(w) < 0.5 for w in ("great!", "the 70", "10th", "mp3"))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert quality.apply_quality_rules(none).count() == pii.find_personal_data(none).count() == 0
