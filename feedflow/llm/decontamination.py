@@ -60,7 +60,7 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
                     "segment": number,
                     "doc_ids": batch.column(0).slice(begin, len(texts)).to_pylist(),
                     "lengths": lengths,
-                    "terms": b" ".join(coded.dictionary.to_pylist()),
+                    "terms": pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), b" ")[0].as_py(),
                     "counts": np.bincount(term, minlength=len(coded.dictionary)).astype("<i4").tobytes(),
                     "places": posted.astype("<u4").tobytes(),
                 }
