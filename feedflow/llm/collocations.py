@@ -64,7 +64,9 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
 
 
 def _pair_marks(mark: np.ndarray) -> np.ndarray:
-    return mark[:-1] * MIX ^ mark[1:]
+    """Marks of 40 bits for neighbours. Pairs with one mark are counted together, which can
+    only let more of them through, and short marks make the shuffle smaller."""
+    return (mark[:-1] * MIX ^ mark[1:]) >> np.uint64(24)
 
 
 def _marked(bits: np.ndarray, mark: np.ndarray) -> np.ndarray:
@@ -93,12 +95,15 @@ COUNTS = "lang string, phrase string, size int, n long"
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in each language (``lang``, ``phrase``, ``size`` 1, ``n``)."""
+    """How often each word occurs in each language (``lang``, ``phrase``, ``size`` 1, ``n``), and how
+    many there are in all (an empty ``phrase`` of ``size`` 0)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _tokens(batches):
             _, at, n = np.unique(tokens.lang * len(tokens.known) + tokens.word, return_index=True, return_counts=True)
             yield _rows(tokens, at, 1, n)
+            _, at, n = np.unique(tokens.lang, return_index=True, return_counts=True)
+            yield _rows(tokens, at, 0, n)
 
     return texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
@@ -148,9 +153,9 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     null language is ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")), whole("text"))
-    words = count_words(texts).checkpoint()
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = words.filter(F.col("n") >= least)
+    words = count_words(texts).filter((F.col("n") >= least) | (F.col("size") == 0)).checkpoint()
+    totals = words.filter("size = 0").select("lang", F.col("n").alias("total"))
+    frequent = words.filter("size = 1")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -156,9 +156,11 @@ def edited_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("doc_id", F.lit(SMALLEST)).alias("key"), whole("text").alias("text")
     )
     after = _successors(keyed)
+    # as a plain equality the hash would join the key, and texts would be dealt out a second time
+    taken = F.coalesce(F.xxhash64("text") == F.col("text_hash"), F.lit(False))
     heads = (
         keyed.join(after, "key")
-        .filter(F.xxhash64("text") == F.col("text_hash"))
+        .filter(taken)
         .groupBy(F.col("for_key").alias("key"))
         .agg(F.first(F.left("text", F.floor(F.col("for_n") / 4).cast("int"))).alias("head"))
     )

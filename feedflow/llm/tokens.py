@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from itertools import pairwise
+from unicodedata import normalize
 
 import numpy as np
 
@@ -17,10 +19,14 @@ import numpy as np
 BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 # Words whose ids a worker keeps at most, about 200 bytes each.
 KEPT_WORDS = 1_000_000
+KEPT_MARKS = 1000
+# New words encoded as one text.
+JOINED = 200
 
 
 class Encoder:
-    """Encodes texts to arrays of ids; special tokens' names in a text are ordinary text.
+    """Encodes texts to arrays of ids, the same as the library gives by default: a special
+    token's name in a text becomes its id.
 
     Two generations of words are kept: when the younger one holds half of what may be
     kept, it replaces the older, so words in steady use stay.
@@ -31,32 +37,58 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        # Word-end vocabularies mark a word's last token, byte-level ones the blank before it.
+        self.closes = any(t.endswith("</w>") for t in vocabulary)
+        self.bounds = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.bounds[[i for t, i in vocabulary.items() if (t.endswith("</w>") if self.closes else t.startswith("Ġ"))]] = True
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
 
     def _new(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _letters(self, words: list[str]) -> list[bytes]:
+        """The ids of each word of letters alone, after a blank. Joined words take the library
+        less than half the time; the ids are cut apart at the tokens that bound a word."""
+        joined = [" " + " ".join(words[i : i + JOINED]) for i in range(0, len(words), JOINED)]
+        ids = np.frombuffer(b"".join(self._new(joined)), "<u4")
+        at = 4 * (np.flatnonzero(self.bounds[ids]) + self.closes)
+        if len(at) != len(words):
+            return self._new([" " + w for w in words])
+        at, data = at.tolist(), ids.tobytes()
+        at = [0, *at] if self.closes else [*at, len(data)]
+        return [data[a:b] for a, b in pairwise(at)]
+
     def _learn(self, words: set[str]) -> None:
         """Take ``words``, each after a blank, into the younger generation.
 
-        Letters and the marks after them are always split, so those are looked up apart.
+        Letters and the marks after them are always split, so those are looked up apart,
+        unless a letter's lower case or normal form ends in a mark of its own.
         """
-        old, young = self.old, self.young
-        parts = {}
+        old, young, marks = self.old, self.young, self.marks
+        parts, letters, others = {}, {}, []
         for w in words:
             if (ids := old.get(w)) is not None:
                 young[w] = ids
+                continue
+            stem = w.rstrip(".,!")
+            if stem.isascii() and stem.isalpha() or normalize("NFC", stem).lower().isalpha():
+                parts[w] = (stem, w[len(stem) :])
+                if stem not in young and stem not in old:
+                    letters[stem] = None
             else:
-                stem = w.rstrip(".,!")
-                parts[w] = (stem, w[len(stem) :]) if stem.isalpha() else (w, "")
-        unknown = list({stem for stem, _ in parts.values() if stem not in young and stem not in old})
-        young.update(zip(unknown, self._new([" " + w for w in unknown]), strict=True))
-        marks = list({m for _, m in parts.values()})
-        marks = dict(zip(marks, self._new(marks), strict=True))
+                others.append(w)
+        young.update(zip(others, self._new([" " + w for w in others]), strict=True))
+        letters = list(letters)
+        young.update(zip(letters, self._letters(letters), strict=True))
         for w, (stem, mark) in parts.items():
+            if mark not in marks:
+                if len(marks) > KEPT_MARKS:
+                    marks.clear()
+                marks[mark] = self._new([mark])[0]
             young[w] = (young.get(stem) or old[stem]) + marks[mark]
 
     def encode(self, text: str | None) -> np.ndarray:
