@@ -46,6 +46,9 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "all
 # Date keys are year-month-day with optional zero padding ("2021-3-7").
 DATE_KEY_FORMAT = "yyyy-M-d"
 
+# Numbers as the feed may write them. Spark's cast also takes Java's own forms ("1f", "0x1p3").
+NUMBER = r"(?i)^\s*[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|nan|inf|infinity)\s*$"
+
 # Validation reasons, in the order they are checked. The first three reject a
 # whole response; the others concern one date key or one object.
 RESPONSE_REASONS = ("status", "unparsable", "no_envelope")
@@ -114,6 +117,11 @@ def response_reason(status: Column, whole: Column, neo: Column) -> Column:
     )
 
 
+def to_double(text: Column) -> Column:
+    """A numeric leaf's value; null when its text is not a number."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
 def parse_date_key(key: Column) -> Column:
     """The searching date of a date key; null when the key is not a real date."""
     return F.try_to_date(key, DATE_KEY_FORMAT)
@@ -144,10 +152,10 @@ def object_reason(o: Column) -> Column:
     cad = o["close_approach_data"]
     leaves = list(object_leaves(o).values())
     missing = leaves[0].isNull()
-    bad_number = leaves[0].try_cast("double").isNull()
+    bad_number = to_double(leaves[0]).isNull()
     for leaf in leaves[1:]:
         missing = missing | leaf.isNull()
-        bad_number = bad_number | leaf.try_cast("double").isNull()
+        bad_number = bad_number | to_double(leaf).isNull()
     return (
         F.when(cad.isNull() | (F.size(cad) == 0), F.lit("no_approach"))
         .when(missing, F.lit("missing_path"))
@@ -180,6 +188,6 @@ def approach_columns(o: Column, date_key: Column) -> list[Column]:
         o["is_potentially_hazardous_asteroid"].try_cast("boolean").alias(
             "is_potentially_hazardous_asteroid"
         ),
-        *[leaves[c].try_cast("double").alias(c) for c in APPROACH_COLUMNS[3:7]],
+        *[to_double(leaves[c]).alias(c) for c in APPROACH_COLUMNS[3:7]],
         parse_date_key(date_key).alias("searching_date"),
     ]

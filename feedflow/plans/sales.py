@@ -256,6 +256,15 @@ REGRESSION_TERMS = (
 FIRST_YEAR = 2015
 
 
+def _independent(xtx: np.ndarray) -> list[int]:
+    """The terms that the rows tell apart: each one adds to the rank of those before it."""
+    told: list[int] = []
+    for i in range(len(xtx)):
+        if np.linalg.matrix_rank(xtx[np.ix_([*told, i], [*told, i])]) > len(told):
+            told.append(i)
+    return told
+
+
 def price_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares fit of ln(price) on property type, new-build flag and year.
 
@@ -284,9 +293,12 @@ def price_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
         for j in range(i, k):
             xtx[i, j] = xtx[j, i] = s[f"xx_{i}_{j}"] or 0.0
     xty = np.array([s[f"xy_{i}"] or 0.0 for i in range(k)])
-    beta = np.linalg.solve(xtx, xty)
+    beta: list[float | None] = [None] * k
+    if told := _independent(xtx):
+        for i, b in zip(told, np.linalg.solve(xtx[np.ix_(told, told)], xty[told])):
+            beta[i] = float(b)
     return spark.createDataFrame(
-        [(term, float(b)) for term, b in zip(REGRESSION_TERMS, beta)],
+        list(zip(REGRESSION_TERMS, beta)),
         "term string, coefficient double",
     )
 

@@ -89,8 +89,9 @@ def create_table(spark: SparkSession, location: str, seed: DataFrame | None = No
 
 
 def stage(df: DataFrame, staging: str) -> None:
-    """Write the complete new content of some store partitions to a staging folder."""
-    _write(_by_date(df), staging)
+    """Write the complete new content of some store partitions to a staging folder: one plain
+    table in date order, as only the store needs a folder for each date."""
+    _by_date(df.select(*COLUMNS)).write.mode("overwrite").parquet(staging)
 
 
 def publish(spark: SparkSession, staging: str, location: str) -> None:
@@ -161,7 +162,8 @@ def range_layout(spark: SparkSession, source: DataFrame, location: str) -> DataF
 
 def clear_partitions(spark: SparkSession, location: str, dates: list) -> None:
     """Empty the given date partitions of the store (static partition overwrite with no
-    rows), for dates whose every row was withdrawn. Other dates are untouched."""
+    rows), for dates whose every row was withdrawn. Rows without a date have a partition of
+    their own. Other dates are untouched."""
     if not dates:
         return
     name = f"feedflow_store_{uuid.uuid4().hex[:12]}"
@@ -170,8 +172,9 @@ def clear_partitions(spark: SparkSession, location: str, dates: list) -> None:
     try:
         nulls = ", ".join(f"CAST(NULL AS {t})" for c, t in COLUMN_TYPES if c != PARTITION)
         for d in dates:
+            value = "NULL" if d is None else f"DATE'{d.isoformat()}'"
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = DATE'{d.isoformat()}') "
+                f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = {value}) "
                 f"SELECT {nulls} WHERE false"
             )
     finally:

@@ -159,7 +159,7 @@ def staged_upsert_stream(
         present = set(store.dates_of(content))
         store.stage(content, f"{work}/staging/epoch={epoch}")
         store.publish(spark, f"{work}/staging/epoch={epoch}", location)
-        store.clear_partitions(spark, location, [d for d in dates if d is not None and d not in present])
+        store.clear_partitions(spark, location, [d for d in dates if d not in present])
         content.unpersist()
 
     _start(read_stream(spark, source, schema, max_files), f"{work}/checkpoint", apply)

@@ -77,6 +77,20 @@ def test_price_regression_equals_least_squares(spark, tables_dir):
         assert got[term] == pytest.approx(b, rel=1e-6, abs=1e-9)
 
 
+def test_price_regression_without_a_type_or_any_row(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up sales: all new, none of type other, the price depending on the type alone.
+    sale = lambda i, kind, price: (str(i), price, dt.date(2015 + i % 3, 1, 1), None, kind, True, "freehold", "1", "A", "T", "C", "A")
+    kinds = [("flat", 100), ("terraced", 200), ("semi-detached", 300), ("detached", 400)]
+    rows = [sale(i, *kinds[i % 4]) for i in range(24)]
+    got = {r.term: r.coefficient for r in sales.price_regression(spark, write_tables(spark, tmp_path / "a", price_paid=rows)).collect()}
+    assert got["type_other"] is None and got["is_new"] is None
+    assert got["type_flat"] == pytest.approx(math.log(100 / 400)) and got["intercept"] == pytest.approx(math.log(400))
+    none = sales.price_regression(spark, write_tables(spark, tmp_path / "b", price_paid=[])).collect()
+    assert [r.coefficient for r in none] == [None] * 7
+
+
 def test_hazard_classifier_scores_every_object_and_beats_base_rate_on_held_out(spark, sf001):
     from pyspark.sql import functions as F
 

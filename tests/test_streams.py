@@ -118,3 +118,14 @@ def test_feed_stream_restart_resumes_without_loss_or_repeats(spark, sf001, tmp_p
     assert same(got, expected)
     rejected = {r.response_id for r in spark.read.parquet(f"{out}/rejected").collect()}
     assert rejected == {r.response_id for r in feed.strict_batch(spark, sf001).collect()}
+
+
+def test_rows_without_a_date_go_when_their_batch_is_rejected(spark, tmp_path):
+    # Made-up batch in two files: the second part's null id rejects the first part's row.
+    for i, row in enumerate([staged(1, 1, 7, None, "no-date"), staged(1, 2, None, D1, "bad")]):
+        spark.createDataFrame([row], STAGED_DDL).coalesce(1).write.parquet(str(tmp_path / "staged" / f"part={i}"))
+    base, location = spark.createDataFrame([(1, "a", False, 1.0, 2.0, 3.0, 0.0, D1)], APPROACH_DDL), str(tmp_path / "store")
+    store.create_table(spark, location, seed=base)
+    schema = spark.createDataFrame([], STAGED_DDL).schema
+    jobs.staged_upsert_stream(spark, str(tmp_path / "staged" / "part=*"), schema, base, location, str(tmp_path / "work"), max_files=1)
+    assert same(store.read_store(spark, location), base)
