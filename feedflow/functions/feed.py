@@ -12,19 +12,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One object of a date list; only the fields the approach table needs.
-OBJECT_DDL = (
-    "struct<"
-    "id:string,"
-    "name:string,"
-    "is_potentially_hazardous_asteroid:string,"
-    "estimated_diameter:struct<kilometers:struct<"
-    "estimated_diameter_min:string,estimated_diameter_max:string>>,"
-    "close_approach_data:array<struct<"
-    "relative_velocity:struct<kilometers_per_second:string>,"
-    "miss_distance:struct<kilometers:string>>>"
-    ">"
-)
+APPROACH_DDL = "struct<relative_velocity:struct<kilometers_per_second:string>,miss_distance:struct<kilometers:string>>"
+
+
+def _object(approach: str) -> str:
+    return (
+        "struct<"
+        "id:string,"
+        "name:string,"
+        "is_potentially_hazardous_asteroid:string,"
+        "estimated_diameter:struct<kilometers:struct<"
+        "estimated_diameter_min:string,estimated_diameter_max:string>>,"
+        f"close_approach_data:array<{approach}>"
+        ">"
+    )
+
+
+# One object of a date list; only the fields the approach table needs. The second form leaves its
+# approaches as raw text.
+OBJECT_DDL = _object(APPROACH_DDL)
+RAW_APPROACHES_DDL = _object("string")
 
 # Set where a value does not fit the declared types.
 CORRUPT = "_corrupt_record"
@@ -79,6 +86,14 @@ def parse_envelope(body: Column, status: Column, ddl: str = ENVELOPE_DDL) -> Col
     return F.when(status == 200, F.from_json(framed, ddl, JSON_OPTIONS))
 
 
+def _with_first_approach(o: Column) -> Column:
+    """The object with its first approach alone, parsed. Nothing in a later one can spoil it."""
+    texts = o["close_approach_data"]
+    first = F.from_json(F.get(texts, 0), APPROACH_DDL)
+    none = F.array().cast(f"array<{APPROACH_DDL}>")
+    return o.withField("close_approach_data", F.when(F.size(texts) > 0, F.array(first)).when(F.size(texts) == 0, none))
+
+
 def day_items(day: Column) -> Column:
     """The items of one day's raw text: position, raw text and parsed object ``o``.
 
@@ -87,8 +102,9 @@ def day_items(day: Column) -> Column:
     """
     listed = F.transform(
         F.from_json(day, "array<string>"),
-        lambda raw, pos: F.struct(pos.cast("int").alias("pos"), raw.alias("raw"), F.from_json(raw, OBJECT_DDL).alias("o")),
+        lambda raw, pos: F.struct(pos.cast("int").alias("pos"), raw.alias("raw"), F.from_json(raw, RAW_APPROACHES_DDL).alias("o")),
     )
+    listed = F.transform(listed, lambda i: F.struct(i["pos"].alias("pos"), i["raw"].alias("raw"), _with_first_approach(i["o"]).alias("o")))
     no_list = F.array(F.struct(F.lit(0).alias("pos"), day.alias("raw"), F.lit(None).cast(OBJECT_DDL).alias("o")))
     return F.when(day.isNull(), F.array().cast(ITEMS_DDL)).otherwise(F.coalesce(listed, no_list))
 

@@ -18,23 +18,25 @@ RESPONSE_COLUMNS = ("response_id", "requested_at", "start_date", "end_date", "ht
 FLAT_KEY = ("response_id", "date_pos", "object_pos")
 
 
-def parse_responses(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_responses(feed: DataFrame, dedupe: bool = True, keep_body: bool = False) -> DataFrame:
     """One row per response: the response columns, the whole-response ``reason``
     (null if the date map is usable), the parsed map ``neo`` and ``accepted``.
 
     With ``dedupe``, landed copies of a response (equal response_id) are removed
     first, without shuffling the bodies (see ``drop_copies_wide``); a stream removes
-    them with its own state and passes ``dedupe=False``.
+    them with its own state and passes ``dedupe=False``. ``keep_body`` adds the ``body``,
+    for what the declared schema leaves out.
     """
     if dedupe:
         feed = drop_copies_wide(feed, ["response_id"])
     doc = ff.parse_envelope(F.col("body"), F.col("http_status"))
     parsed = feed.select(*RESPONSE_COLUMNS, "body", doc.alias("doc"))
+    columns = [*RESPONSE_COLUMNS, "body"] if keep_body else RESPONSE_COLUMNS
     mapped = parsed.select(
-        *RESPONSE_COLUMNS, F.col("doc.whole").alias("whole"), ff.date_map(F.col("doc"), F.col("body")).alias("neo")
+        *columns, F.col("doc.whole").alias("whole"), ff.date_map(F.col("doc"), F.col("body")).alias("neo")
     )
     reason = ff.response_reason(F.col("http_status"), F.col("whole"), F.col("neo"))
-    staged = mapped.select(*RESPONSE_COLUMNS, reason.alias("reason"), F.when(reason.isNull(), F.col("neo")).alias("neo"))
+    staged = mapped.select(*columns, reason.alias("reason"), F.when(reason.isNull(), F.col("neo")).alias("neo"))
     return staged.withColumn(
         "accepted", F.col("reason").isNull() & ff.map_is_valid(F.col("neo"))
     )

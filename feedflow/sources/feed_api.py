@@ -80,8 +80,8 @@ class FeedReader(DataSourceReader):
         yield (rid, fetched_at, partition.start, partition.end, status, body)
 
 
-def fetch(options: dict, start: str, end: str) -> tuple[int, str]:
-    """One fetch of [start, end]; returns (status, body text)."""
+def fetch(options: dict, start: str, end: str, feed: int | None = None) -> tuple[int, str]:
+    """One fetch of [start, end], of one feed where ``feed`` names it; returns (status, body text)."""
     kind = options.get("fetcher", "http")
     if kind == "folder":
         path = os.path.join(options["folder"], f"{start}_{end}.json")
@@ -91,7 +91,8 @@ def fetch(options: dict, start: str, end: str) -> tuple[int, str]:
             return 200, f.read()
     if kind != "http":
         raise ValueError(f"unknown fetcher {kind!r}")
-    query = urllib.parse.urlencode({"start_date": start, "end_date": end, "api_key": options.get("api_key", "")})
+    asked = {"start_date": start, "end_date": end, "api_key": options.get("api_key", "")}
+    query = urllib.parse.urlencode(asked if feed is None else {"feed_id": feed, **asked})
     timeout = float(options.get("timeout_seconds", "60"))
     try:
         with urllib.request.urlopen(f"{options['url']}?{query}", timeout=timeout) as r:
