@@ -2,7 +2,8 @@
 
 Rows are dealt by the leading bits of a hash of their key. A shard that exceeds the byte
 limit is split on one more bit, the others keep their prefix, so shards stay few and new
-rows only ever split the shard they fall into.
+rows only ever split the shard they fall into. The last bits come from the rest of the row,
+so a key of very many rows, such as null, is split over shards as well.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.llm.text import read_documents, whole
+from feedflow.operators.joins import BROADCAST_MAX_ROWS
 from feedflow.session import run_dir, shared_dir
 
 # Bits of the hash in use, and how many bits finer than an even split the sizes are taken.
 HASH_BITS = 60
+KEY_BITS = 40
 FINER_BITS = 6
 
 
@@ -30,7 +33,7 @@ def build_directory(sized: DataFrame, limit: int) -> DataFrame:
 
     Bytes are summed by prefixes somewhat finer than an even split needs, and from those
     for all shorter ones. Only cells that are still too large are summed again by further
-    bits. A cell that no bit can split, because all its rows have one key, stays whole.
+    bits. A cell that no bit can split, because all its rows are equal, stays whole.
     """
     total = sized.agg(F.sum("bytes")).first()[0] or 0
     depth = min(HASH_BITS, max(0, math.ceil(math.log2(max(total / limit, 1)))) + FINER_BITS)
@@ -68,16 +71,24 @@ def build_directory(sized: DataFrame, limit: int) -> DataFrame:
     return directory
 
 
-def assign_shards(docs: DataFrame, keys: list[str], size: Column, limit: int) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, keys: list[str], size: Column, limit: int, max_broadcast: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """``docs`` with ``shard``, a "p" and the leading bits of its key's hash, and
     ``shard_bytes``.
 
-    ``size`` gives a row's bytes. Rows with equal keys, nulls included, share a shard; only
-    such a group, or a single row, can exceed ``limit`` by itself. Existing columns of
-    these names are replaced.
+    ``size`` gives a row's bytes. Rows with equal keys, nulls included, share a shard unless they
+    exceed ``limit``; then they are split by their other columns. Only a single row, or copies
+    equal in every column, can exceed it by themselves. Existing columns of these names are
+    replaced.
     """
-    place = F.shiftrightunsigned(F.xxhash64(*keys), 64 - HASH_BITS)
-    docs = docs.drop("shard", "shard_bytes").withColumn("_place", place)
+    docs = docs.drop("shard", "shard_bytes")
+    others = [F.xxhash64(c) for c, kind in docs.dtypes if "map<" not in kind]
+    key, row = F.xxhash64(*keys), F.xxhash64(*others) if others else F.lit(0).cast("long")
+    place = F.shiftleft(F.shiftrightunsigned(key, 64 - KEY_BITS), HASH_BITS - KEY_BITS).bitwiseOR(
+        F.shiftrightunsigned(row, 64 - HASH_BITS + KEY_BITS)
+    )
+    docs = docs.withColumn("_place", place)
     directory = build_directory(docs.select(F.col("_place").alias("place"), size.cast("long").alias("bytes")), limit)
     bits = F.when(F.col("depth") == 0, "").otherwise(F.lpad(F.bin("prefix"), F.col("depth"), F.lit("0")))
     named = directory.select(
@@ -85,16 +96,19 @@ def assign_shards(docs: DataFrame, keys: list[str], size: Column, limit: int) ->
     ).checkpoint()
     depths = sorted(r[0] for r in named.select("_node.depth").distinct().collect()) or [0]
     nodes = [F.struct(F.lit(d).alias("depth"), _prefix(F.col("_place"), d).alias("prefix")) for d in depths]
-    # Shards don't overlap, so one of a row's prefixes is in the directory. It has at most
-    # four rows per ``limit`` bytes of input, a few megabytes for each hundred terabytes
-    # in shards of a gigabyte, so it is sent to the rows.
-    placed = docs.withColumn("_node", F.explode(F.array(*nodes)))
-    return placed.join(F.broadcast(named), "_node").drop("_node", "_place")
+    # shards don't overlap, so one of a row's prefixes is in the directory
+    if named.count() <= max_broadcast:
+        placed = docs.withColumn("_node", F.explode(F.array(*nodes)))
+        return placed.join(F.broadcast(named), "_node").drop("_node", "_place")
+    # too many shards to send to every task: the places alone are looked up, then the rows follow
+    places = docs.select("_place").distinct().withColumn("_node", F.explode(F.array(*nodes)))
+    return docs.join(places.join(named, "_node").drop("_node"), "_place").drop("_place")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write every shard to its own folder ``shard=<name>`` under ``path``, each by one task."""
-    sharded.repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write every shard to its own folder ``shard=<name>`` under ``path``. Spark deals the shards to
+    tasks of about even size, so a large one may have several files."""
+    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
 def documents_by_shard(spark: SparkSession, tables_dir: str, limit: int = 64 << 20) -> DataFrame:
@@ -102,5 +116,6 @@ def documents_by_shard(spark: SparkSession, tables_dir: str, limit: int = 64 <<
     shard that it is read back from."""
     docs = read_documents(spark, tables_dir)
     path = run_dir(spark, "shards")
-    write_shards(assign_shards(docs, ["doc_id"], F.octet_length(whole("text")), limit), path)
-    return spark.read.parquet(path).select("doc_id", "shard", "shard_bytes", F.octet_length(whole("text")).alias("bytes"))
+    sharded = assign_shards(docs, ["doc_id"], F.octet_length(whole("text")), limit)
+    write_shards(sharded, path)
+    return spark.read.schema(sharded.schema).parquet(path).select("doc_id", "shard", "shard_bytes", F.octet_length(whole("text")).alias("bytes"))

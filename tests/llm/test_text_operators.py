@@ -150,14 +150,26 @@ def test_token_files_round_trip(docs, tmp_path):
         assert (token_files.unpack(token_files.pack(ids, bits), bits, 999) == ids).all()
 
 
-@pytest.mark.parametrize("limit", [100, 1000, 10**9])
-def test_shards_fit_their_limit(spark, limit):
-    rows = spark.createDataFrame([(None, "x" * 9)] * 30 + [(i, "y" * (i % 70)) for i in range(300)], "doc_id long, text string")
+@pytest.mark.parametrize("limit, sent", [(100, 10**6), (100, 0), (1000, 10**6), (10**9, 10**6)])
+def test_shards_fit_their_limit(spark, limit, sent):
+    # a third of the rows have no key; thirty are equal in every column
+    texts = ["x" * 9] * 30 + [f"{i:09}" for i in range(120)]
+    rows = [(None, t) for t in texts] + [(i, "y" * (i % 70)) for i in range(300)]
     size = F.octet_length("text")
-    shards = sharding.assign_shards(rows, ["doc_id"], size, limit).groupBy("shard", "shard_bytes").agg(
-        F.sum(size).alias("bytes"), F.count("*").alias("n"), F.count_distinct("doc_id").alias("ids")).collect()
-    assert sum(r["n"] for r in shards) == 330
-    assert all(r["bytes"] == r["shard_bytes"] and (r["bytes"] <= limit or r["ids"] <= 1) for r in shards)
+    sharded = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"], size, limit, sent)
+    shards = sharded.groupBy("shard", "shard_bytes").agg(
+        F.sum(size).alias("bytes"), F.count("*").alias("n"), F.count_distinct("text").alias("texts")).collect()
+    assert sum(r["n"] for r in shards) == len(rows)
+    assert all(r["bytes"] == r["shard_bytes"] and (r["bytes"] <= limit or r["texts"] == 1) for r in shards)
+
+
+def test_written_shards(spark, tmp_path):
+    for n in (0, 200):
+        docs = spark.createDataFrame([(i // 2 or None, "z" * i) for i in range(n)], "doc_id long, text string")
+        docs.write.parquet(str(tmp_path / f"{n}/documents.parquet"))
+        got = sharding.documents_by_shard(spark, str(tmp_path / str(n)), limit=3000).collect()
+        assert sorted(r["bytes"] for r in got) == list(range(n))
+        assert len({r["shard"] for r in got}) >= n * n / 2 // 3000
 
 
 def test_pieces_equal_the_library():
