@@ -115,8 +115,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity:
         encode = encoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode.encode(text.as_py()), np.uint32(end_id)).astype("<u4")
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode.encode_all(batch.column(1)), strict=True):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for i, at in enumerate(range(0, len(ids), capacity)):
                     piece = ids[at : at + capacity]
                     rows.append((doc_id, i, at, len(piece), zlib.crc32(piece)))

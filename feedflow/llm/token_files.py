@@ -143,9 +143,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, t
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, out, name = encoder(tokenizer), None, f"{path}/{uuid.uuid4().hex}.tokens"
         for batch in batches:
-            for doc_id, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode.encode_all(batch.column(1)), strict=True):
                 out = out or TokenWriter(name, max(end_id + 1, encode.tokenizer.get_vocab_size()))
-                out.add(doc_id, np.append(encode.encode(body.as_py()), np.uint32(end_id)))
+                out.add(doc_id, np.append(ids, np.uint32(end_id)))
         if out:
             out.close()
             row = {"part": TaskContext.get().partitionId(), "path": name, "n_docs": len(out.docs), "n_ids": out.n_ids}

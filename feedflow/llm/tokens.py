@@ -8,15 +8,16 @@ keeps the ids of those it has met, and the tokenizer only sees new ones.
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterator
 from functools import cache
 from itertools import pairwise
 from unicodedata import normalize
 
 import numpy as np
+import pyarrow as pa
+
+from feedflow.llm.words import chunks
 
-# A blank with something other than white space on both sides.
-BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 # Words whose ids a worker keeps at most, about 200 bytes each.
 KEPT_WORDS = 1_000_000
 KEPT_MARKS = 1000
@@ -91,16 +92,59 @@ class Encoder:
                 marks[mark] = self._new([mark])[0]
             young[w] = (young.get(stem) or old[stem]) + marks[mark]
 
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        """The ids of each distinct part of a text. All but the first of a text begin with a blank."""
+        if len(self.young) > KEPT_WORDS // 2:
+            self.old, self.young = self.young, {}
+        led = [p[1:] for p in parts if p.startswith(" ")]
+        self._learn({w for w in led if w not in self.young})
+        after_blank = map(self.young.__getitem__, led)
+        others = iter(self._new([p for p in parts if not p.startswith(" ")]))
+        return [next(after_blank) if p.startswith(" ") else next(others) for p in parts]
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each of ``texts``, a string column; a null is empty.
+
+        Numpy cuts the texts at blanks between words, so each distinct word of many texts is
+        looked up once.
+        """
+        for _, part in chunks(texts.fill_null("")):
+            offsets = np.frombuffer(part.buffers()[1], np.int32)[part.offset : part.offset + len(part) + 1]
+            data = np.frombuffer(part.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+            bounds = (offsets - offsets[0]).astype(np.int64)
+            starts = _cuts(data, bounds)
+            words = pa.BinaryArray.from_buffers(
+                pa.binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)]
+            ).dictionary_encode()
+            found = self._ids([w.decode() for w in words.dictionary.to_pylist()])
+            sizes = np.array([len(f) // 4 for f in found], np.int64)
+            at = words.indices.to_numpy()
+            n = sizes[at]
+            ends = np.cumsum(n)
+            first = (np.cumsum(sizes) - sizes)[at] - (ends - n)
+            ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(first, n) + np.arange(n.sum())]
+            edges = np.append(0, ends)[np.searchsorted(starts, bounds)].tolist()
+            for a, b in pairwise(edges):
+                yield ids[a:b]
+
     def encode(self, text: str | None) -> np.ndarray:
-        first, *words = BETWEEN_WORDS.split(text or "")
-        try:
-            ids = list(map(self.young.__getitem__, words))
-        except KeyError:
-            if len(self.young) > KEPT_WORDS // 2:
-                self.old, self.young = self.young, {}
-            self._learn(set(words).difference(self.young))
-            ids = list(map(self.young.__getitem__, words))
-        return np.frombuffer(b"".join([*self._new([first]), *ids]), "<u4")
+        return next(self.encode_all(pa.array([text], pa.string())))
+
+
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where texts begin, and every single blank between two characters that are surely no white
+    space: visible ASCII and the letters that the byte 0xC3 begins."""
+    visible = (data > 32) & (data < 127)
+    latin = data == 0xC3
+    before, after = visible.copy(), visible | latin
+    before[1:] |= latin[:-1]
+    blank = data == 32
+    inner = np.zeros(len(data), bool)
+    inner[1:-1] = blank[1:-1] & before[:-2] & after[2:]
+    filled = bounds[:-1][bounds[:-1] < bounds[1:]]
+    inner[bounds[1:][bounds[1:] > 0] - 1] = False  # the next character is another text's
+    inner[filled] = True
+    return np.flatnonzero(inner)
 
 
 @cache
