@@ -4,9 +4,10 @@ A word is spelled bit by bit. Each bit is predicted from what followed the last
 three and four characters and the whole word so far, as counted over the training texts in
 a hashed table. The predictions are mixed in the logistic domain, with weights gated by how
 many contexts are known and by the place of the bit, then refined by a table of how such
-mixtures turned out. Weights and refinement are learned online, word after word, from
-occurrences taken out of the counts first, so known words don't pass for proof. A word's
-own count, discounted so that new words get their share, joins its spelling.
+mixtures turned out. Weights and refinement are learned from every distinct word, with one
+occurrence taken out of the counts first, so known words don't pass for proof: each task
+learns from its share of the words, and what they learned is averaged. A word's own count,
+discounted so that new words get their share, joins its spelling.
 
 Texts are then read in order. Before each word stand further bits: does it continue the last
 two words as some training text did, or the last word, or does it repeat this text? Each
@@ -37,9 +38,9 @@ END = b"\n"  # the token that ends a text; no word holds it
 SLOTS = 1 << 20
 ORDERS = 5
 BUCKETS = 24
-# Occurrences that weights are learned from, about; counts come from all of them.
-TUNING_WORDS = 60_000
-LEARNING_RATE = 0.02
+LEARNING_RATE = 0.1
+# Characters between two steps of learning.
+STEP = 512
 BATCH_BYTES = 200_000
 # Characters of text in a block, about; a longer text is a block of its own.
 BLOCK = 6_000_000
@@ -71,21 +72,27 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view(kind).ravel()
 
 
-def _slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every bit of ``words`` in turn: its slot under each order, the bit, its word."""
+def _slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For the bits of each distinct character after a beginning that ``words`` share: its slot
+    under each order, and the bit. Then for every character of ``words`` in turn: which of
+    those it is, and its word."""
     data = np.frombuffer(b"".join(w + b" " for w in words), np.uint8).astype(np.uint64)
     sizes = np.array([len(w) + 1 for w in words])
     word = np.repeat(np.arange(len(words)), sizes)
     start = np.repeat(np.cumsum(sizes) - sizes, sizes)
     at = np.arange(len(data))
-    contexts, known = [], np.zeros(len(data), np.uint64)
+    power = np.cumprod(np.full(int(sizes.max(initial=1)), _MIX | np.uint64(1)))
+    run = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * power[at - start])])
+    whole = run[at] - run[start]
+    _, at, shared = np.unique(_mixed(whole, data), return_index=True, return_inverse=True)
+    start = start[at]
+    contexts, known = [], np.zeros(len(at), np.uint64)
     for order in range(1, ORDERS):
         back = np.where(at - order >= start, data[np.maximum(at - order, 0)] + np.uint64(1), np.uint64(0))
         known = known * np.uint64(257) + back
         contexts.append(known * np.uint64(8) + np.uint64(order))
-    power = np.cumprod(np.full(int(sizes.max(initial=1)), _MIX | np.uint64(1)))
-    run = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * power[at - start])])
-    contexts.append(run[at] - run[start])
+    contexts.append(whole[at])
+    data = data[at]
     shifts = np.arange(8, dtype=np.uint64)
     nodes = (np.uint64(1) << shifts) | (data[:, None] >> (np.uint64(8) - shifts))
     bits = (data[:, None] >> (np.uint64(7) - shifts) & np.uint64(1)).astype(np.int8)
@@ -94,7 +101,7 @@ def _slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         mixed = (c[:, None] * _MIX) ^ (nodes * np.uint64(0xD6E8FEB86659FD93) + np.uint64(i))
         mixed = (mixed ^ (mixed >> np.uint64(31))) * _MIX
         slots[i] = (mixed >> np.uint64(44)).astype(np.int32)
-    return slots.reshape(ORDERS, -1), bits.ravel(), np.repeat(word, 8)
+    return slots, bits, shared, word
 
 
 def _batches(words: Iterator[tuple[bytes, int]]) -> Iterator[tuple[list[bytes], np.ndarray]]:
@@ -113,12 +120,14 @@ def _batches(words: Iterator[tuple[bytes, int]]) -> Iterator[tuple[list[bytes],
 @dataclass
 class BitMixer:
     """``counts``: how often each slot was followed by 0 and by 1; ``leaning``: the log-odds
-    of 1 that follow from them, 0 for a slot without any."""
+    of 1 that follow from them, 0 for a slot without any; ``met``: how many bits each row of
+    ``weights`` and each cell of ``refined`` was learned from."""
 
     counts: np.ndarray
     leaning: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
+    met: tuple[np.ndarray, np.ndarray]
 
     @classmethod
     def untrained(cls, counts: np.ndarray) -> BitMixer:
@@ -129,7 +138,7 @@ class BitMixer:
             weights[known * 8 : known * 8 + 8, known - 1] = 1.0
         leaning = np.log((counts[1] + 0.02) / (counts[0] + 0.02)).astype(np.float32)
         leaning[(leaning == 0) & (counts[0] > 0)] = 1e-6
-        return cls(counts, leaning, weights, refined)
+        return cls(counts, leaning, weights, refined, (np.zeros((len(weights), 1)), np.zeros(refined.shape)))
 
     def _inputs(self, slots: np.ndarray, bits: np.ndarray, taken: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
         zeros, ones = self.counts[0][slots], self.counts[1][slots]
@@ -145,30 +154,34 @@ class BitMixer:
         return (3 * p + self.refined[gate, bucket]) / 4, bucket
 
     def learn(self, words: list[bytes]) -> None:
-        """One online pass over single occurrences of ``words``."""
-        for i in range(0, len(words), 64):
-            slots, bits, _ = _slots(words[i : i + 64])
-            x, gate = self._inputs(slots, bits, 1.0)
+        """One online pass over single occurrences of ``words``, in an order that no run changes."""
+        slots, bits, shared, _ = _slots(words)
+        times = np.bincount(shared).astype(np.float64)
+        order = np.random.default_rng(7).permutation(len(bits))
+        for i in range(0, len(order), STEP):
+            here = order[i : i + STEP]
+            bit, n = bits[here].ravel(), np.repeat(times[here], 8)
+            x, gate = self._inputs(slots[:, here].reshape(ORDERS, -1), bit, 1.0)
             mixed = (x * self.weights[gate].T).sum(axis=0)
-            wrong = bits - 1 / (1 + np.exp(-np.clip(mixed, -18, 18)))
-            step = np.zeros_like(self.weights)
-            np.add.at(step, gate, (wrong * x).T)
-            seen = np.bincount(gate, minlength=len(step))[:, None]
-            self.weights += LEARNING_RATE * step / np.sqrt(np.maximum(seen, 1))
+            wrong = n * (bit - 1 / (1 + np.exp(-np.clip(mixed, -18, 18))))
+            seen = np.bincount(gate, n, len(self.weights))[:, None]
+            step = np.stack([np.bincount(gate, wrong * k, len(seen)) for k in x], axis=1)
+            self.weights += LEARNING_RATE * step / np.maximum(seen, 1)
             _, bucket = self._refine(mixed, gate)
-            cell, size = gate * BUCKETS + bucket, self.refined.size
-            n, ones = np.bincount(cell, minlength=size), np.bincount(cell, bits, size)
-            pull = (1 - 0.99**n).reshape(self.refined.shape)
-            self.refined += pull * ((ones / np.maximum(n, 1)).reshape(pull.shape) - self.refined)
+            cell, size, shape = gate * BUCKETS + bucket, self.refined.size, self.refined.shape
+            met, ones = np.bincount(cell, n, size).reshape(shape), np.bincount(cell, bit * n, size).reshape(shape)
+            self.refined += (1 - 0.99**met) * (ones / np.maximum(met, 1) - self.refined)
+            self.met = self.met[0] + seen, self.met[1] + met
         self.refined = np.clip(self.refined, 1e-6, 1 - 1e-6)
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """Log-probability of each word with its end."""
-        slots, bits, word = _slots(words)
-        x = self.leaning[slots]
-        gate = (x != 0).sum(axis=0) * 8 + np.tile(np.arange(8), len(bits) // 8)
+        slots, bits, shared, word = _slots(words)
+        x, bit = self.leaning[slots.reshape(ORDERS, -1)], bits.ravel()
+        gate = (x != 0).sum(axis=0) * 8 + np.tile(np.arange(8), len(bits))
         p, _ = self._refine((x * self.weights[gate].T).sum(axis=0), gate)
-        return np.bincount(word, np.log10(np.where(bits == 1, p, 1 - p)), len(words))
+        each = np.log10(np.where(bit == 1, p, 1 - p)).reshape(-1, 8).sum(axis=1)
+        return np.bincount(word, each[shared], len(words))
 
 
 def encode_blocks(docs: DataFrame, learn: str = "learn") -> DataFrame:
@@ -329,15 +342,22 @@ def _earlier(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
     return earlier
 
 
-def fit_mixer(words: DataFrame, total: int) -> BitMixer:
-    """Count the contexts of all ``words`` and learn how to mix them."""
+def count_words(blocks: DataFrame) -> DataFrame:
+    """Each ``word`` of all blocks and ``n``, how often it occurs where texts are learned from."""
+    words = blocks.select(F.explode(F.arrays_zip("words", "learned")).alias("w")).select("w.words", "w.learned")
+    return words.groupBy(F.col("words").alias("word")).agg(F.sum("learned").alias("n")).checkpoint()
+
+
+def fit_mixer(words: DataFrame) -> BitMixer:
+    """Count the contexts of all ``words`` and learn from all of them how to mix these."""
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * SLOTS)
         rows = ((w, n) for b in batches for w, n in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
         for held, n in _batches(rows):
-            slots, bits, word = _slots(held)
-            counts += np.bincount((slots * 2 + bits).ravel(), np.tile(n[word], ORDERS), 2 * SLOTS)
+            slots, bits, shared, word = _slots(held)
+            times = np.repeat(np.bincount(shared, n[word]), 8)
+            counts += np.bincount((slots * 2 + bits).ravel(), np.tile(times, ORDERS), 2 * SLOTS)
         ranges = counts.astype(np.float32).reshape(-1, 2 * SLOT_RANGE)
         columns = [pa.array(np.arange(len(ranges))), pa.array([pack(c) for c in ranges], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names=["range", "counts"])
@@ -358,22 +378,26 @@ def fit_mixer(words: DataFrame, total: int) -> BitMixer:
     for at, packed in zip(table["range"].to_pylist(), table["counts"].to_pylist(), strict=True):
         counts[at] = unpack(packed, np.float32)
     counts = np.ascontiguousarray(counts.reshape(-1, 2).T)
-    mixer = BitMixer.untrained(counts)
-    # a word is drawn as often as it occurs, on average, by a hash that no run changes
-    luck = F.pmod(F.xxhash64("word"), F.lit(1_000_000)) / 1_000_000
-    drawn = F.floor(F.col("n") * min(1.0, TUNING_WORDS / max(total, 1)) + luck).cast("int")
-    sample = known.select("word", drawn.alias("k")).filter("k > 0").collect()
-    occurrences = np.repeat(np.array([bytes(r["word"]) for r in sample], object), [r["k"] for r in sample])
-    order = np.argsort(np.array([hash_of(w) for w in occurrences.tolist()]), kind="stable")
-    shuffled = occurrences[order] if len(order) else occurrences
-    np.random.default_rng(7).shuffle(shuffled)
-    mixer.learn(shuffled.tolist())
-    return mixer
-
-
-def hash_of(word: bytes) -> int:
-    """A number that puts words in one order on every run."""
-    return int.from_bytes(word[:7].ljust(7, b"\0"), "big")
+    start = BitMixer.untrained(counts)
+    sent = words.sparkSession.sparkContext.broadcast(counts)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer = BitMixer.untrained(sent.value)
+        for held, _ in _batches((w, 1) for b in batches for w in b.column(0).to_pylist()):
+            mixer.learn(held)
+        met = [np.broadcast_to(m, v.shape).ravel() for m, v in zip(mixer.met, (mixer.weights, mixer.refined), strict=True)]
+        values = np.concatenate([mixer.weights.ravel(), mixer.refined.ravel()])
+        columns = [np.arange(len(values)), np.concatenate(met), values]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["at", "met", "value"])
+
+    learned = known.mapInArrow(learn, "at long, met double, value double").filter("met > 0")
+    # one row for each weight, whatever the corpus
+    average = F.sum(F.col("met") * F.col("value")) / F.sum("met")
+    learned = learned.groupBy("at").agg(F.sum("met").alias("met"), average.alias("value")).toArrow()
+    values, met = np.concatenate([start.weights.ravel(), start.refined.ravel()]), np.zeros(start.weights.size + start.refined.size)
+    values[learned["at"].to_numpy()], met[learned["at"].to_numpy()] = learned["value"].to_numpy(), learned["met"].to_numpy()
+    shaped = lambda v: (v[: start.weights.size].reshape(start.weights.shape), v[start.weights.size :].reshape(start.refined.shape))
+    return BitMixer(counts, start.leaning, *shaped(values), shaped(met))
 
 
 def score_texts(docs: DataFrame, learn: str = "learn") -> DataFrame:
@@ -385,14 +409,13 @@ def score_texts(docs: DataFrame, learn: str = "learn") -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     blocks = encode_blocks(docs, learn)
-    words = blocks.select(F.explode(F.arrays_zip("words", "learned")).alias("w")).select("w.words", "w.learned")
-    counted = words.groupBy(F.col("words").alias("word")).agg(F.sum("learned").alias("n")).checkpoint()
+    counted = count_words(blocks)
     total, distinct, once, twice = counted.agg(
         F.coalesce(F.sum("n"), F.lit(0)), *[F.count_if(c) for c in (F.col("n") > 0, F.col("n") == 1, F.col("n") == 2)]
     ).first()
     discount = (once + 0.5) / (once + 2 * twice + 1)
     share = (discount * distinct + 0.5) / (total + 1)
-    mixer = docs.sparkSession.sparkContext.broadcast(fit_mixer(counted, total))
+    mixer = docs.sparkSession.sparkContext.broadcast(fit_mixer(counted))
     scale = log10(total + 0.5 * (distinct + 1))
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
