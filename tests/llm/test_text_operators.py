@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -181,6 +182,23 @@ def test_pieces_equal_the_library():
         assert coder.decode(ids) == (text or "").replace("▁", " ")
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_marks_and_line_breaks_between_words(name):
+    path = tokens.tokenizer_path(name)
+    texts = ["one, two.\nThree;four\n\nFive: don't! I'LL? a<|endoftext|>. é, É.ß #x$$$ ×, U.S.A.", "a.\u0308b", "a", ",", None]
+    library = Tokenizer.from_file(path)
+    expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in tokens.Encoder(path).encode_all(pa.array(texts))] == expected
+
+
+def test_an_encoder_keeps_few_words():
+    encoder = tokens.Encoder(tokens.tokenizer_path("word_bpe_49k.json"))
+    for at in range(0, 500_000, 50_000):
+        letters = str.maketrans("0123456789", "abcdefghij")
+        encoder.encode(" ".join(str(i).translate(letters) for i in range(at, at + 50_000)))
+    assert len({*encoder.young, *encoder.old}) <= 300_000
+
+
 def test_packing_fills_sequences(spark):
     lengths = np.random.default_rng(2).integers(1, 65, 500)
     rows = spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths)], "id int, length long")
