@@ -3,7 +3,7 @@
 A byte-pair model joins the best-ranked neighbours again and again. Here all distinct new
 words of a batch advance together as flat numpy arrays: hashes of all neighbouring pairs are
 looked up among the sorted hashes of the pieces, a vectorised maximum finds each word's best
-pair, and every word joins it in the same step.
+pair, and every word joins it in the same step. Only pairs beside a join are looked up again.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ SPACE = "▁"
 # Pieces hold the mark for a blank only in front, so no pair is joined across these cuts.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 KEPT_WORDS = 400_000
 
 
@@ -40,67 +41,81 @@ class PieceCoder:
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         texts = [model.id_to_piece(i) for i in plain]
-        self.powers = np.cumprod(np.full(max(map(len, texts)) + 1, BASE)) * np.uint64(0x2545F4914F6CDD1D)
-        keys = np.array([np.sum(_codes(t) * self.powers[: len(t)]) for t in texts], np.uint64)
+        self.longest = max(map(len, texts))
+        powers = np.cumprod(np.full(self.longest, BASE))
+        keys = np.array([np.sum(_codes(t) * powers[: len(t)]) for t in texts], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(plain)[order]
         self.ranks = np.array([model.get_score(i) for i in plain])[order]
-        self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.spelled = [b""] * len(ids)
+        self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        spelled = [b""] * len(ids)
         for i, t in zip(plain, texts, strict=True):
-            self.spelled[i] = t.replace(SPACE, " ").encode()
-        for b, i in enumerate(self.bytes):
-            self.spelled[i] = bytes([b])
+            spelled[i] = t.replace(SPACE, " ").encode()
+        for b, i in enumerate(self.bytes.tolist()):
+            spelled[i] = bytes([b])
+        self.spelled = pa.array(spelled, pa.large_binary())
         self.known: dict[str, bytes] = {}
 
-    def _find(self, codes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """Places among the sorted pieces, -1 for what is none."""
-        size = stop - start
-        fits = size < len(self.powers)
-        hashes = np.zeros(len(start), np.uint64)
-        for k in range(int(size[fits].max(initial=0))):
-            here = fits & (size > k)
-            hashes[here] += codes[start[here] + k] * self.powers[k]
+    def _find(self, sums: np.ndarray, back: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Places among the sorted pieces, -1 for what is none. A stretch's hash is the difference
+        of two running ``sums``, brought ``back`` to the first place."""
+        hashes = (sums[stop] - sums[start]) * back[start]
         at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(fits & (self.keys[at] == hashes), at, -1)
+        return np.where((stop - start <= self.longest) & (self.keys[at] == hashes), at, -1)
 
     def _learn(self, words: list[str]) -> None:
         codes = _codes("".join(words))
+        sums = np.append(np.uint64(0), np.cumsum(codes * np.cumprod(np.full(len(codes), BASE))))
+        back = np.append(np.uint64(1), np.cumprod(np.full(len(codes), INVERSE)))
         sizes = np.array([len(w) for w in words])
         word = np.repeat(np.arange(len(words)), sizes)
         start = np.arange(len(codes))
         stop = start + 1
+
+        def ranks(at: np.ndarray) -> np.ndarray:
+            """Of the pairs that begin at ``at``, none of which is the last."""
+            pair = self._find(sums, back, start[at], stop[at + 1])
+            return np.where((word[at] == word[at + 1]) & (pair >= 0), self.ranks[pair], -np.inf)
+
+        rank = np.append(ranks(start[:-1]), -np.inf)
         done = []
         while len(start):
-            pair = self._find(codes, start[:-1], stop[1:])
-            rank = np.where((word[:-1] == word[1:]) & (pair >= 0), self.ranks[pair], -np.inf)
-            best = np.full(len(words), -np.inf)
-            np.maximum.at(best, word[:-1], rank)
-            joins = np.append((rank == best[word[:-1]]) & (rank > -np.inf), False)
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            best = np.repeat(np.maximum.reduceat(rank, first), np.diff(first, append=len(word)))
+            final = best == -np.inf
+            joins = (rank == best) & ~final
             # of pairs that overlap, as in "aaa", the first, third and so on are joined
-            edge = np.flatnonzero(joins & ~np.append(False, joins[:-1]))
-            if len(edge):
-                run = np.arange(len(joins)) - edge[np.maximum(np.searchsorted(edge, np.arange(len(joins)), "right") - 1, 0)]
-                joins &= run % 2 == 0
             at = np.flatnonzero(joins)
+            edge = np.diff(at, prepend=-2) != 1
+            place = np.arange(len(at))
+            at = at[(place - np.maximum.accumulate(np.where(edge, place, 0))) % 2 == 0]
             stop[at] = stop[at + 1]
-            stay = np.ones(len(start), bool)
-            stay[at + 1] = False
-            final = best[word] == -np.inf
+            changed = np.zeros(len(start), bool)
+            changed[at] = True
+            changed[np.maximum(at - 1, 0)] = True
+            # the one before may itself have gone into a join
+            changed[np.maximum(at - 2, 0)] = True
             done.append((word[final], start[final], stop[final]))
-            stay &= ~final
-            word, start, stop = word[stay], start[stay], stop[stay]
+            stay = ~final
+            stay[at + 1] = False
+            word, start, stop, rank, changed = (x[stay] for x in (word, start, stop, rank, changed))
+            if len(start):
+                rank[-1] = -np.inf
+                again = np.flatnonzero(changed[:-1])
+                rank[again] = ranks(again)
         word, start, stop = (np.concatenate(x) for x in zip(*done, strict=True))
-        order = np.lexsort((start, word))
+        order = np.argsort(start)
         word, start, stop = word[order], start[order], stop[order]
-        piece = self._find(codes, start, stop)
-        found: list[list[int]] = [[] for _ in words]
-        for w, s, p in zip(word.tolist(), start.tolist(), piece.tolist(), strict=True):
-            if p >= 0:
-                found[w].append(int(self.ids[p]))
-            else:  # a character without a piece is spelled in bytes
-                found[w].extend(self.bytes[b] for b in chr(int(codes[s]) - 1).encode("utf-8", "replace"))
-        self.known.update((w, np.array(ids, "<u4").tobytes()) for w, ids in zip(words, found, strict=True))
+        piece = self._find(sums, back, start, stop)
+        # a character without a piece is spelled in bytes
+        spelled = [chr(c - 1).encode("utf-8", "replace") for c in codes[start[piece < 0]].tolist()]
+        n = np.ones(len(piece), np.int64)
+        n[piece < 0] = [len(b) for b in spelled]
+        ids = np.repeat(self.ids[piece], n)
+        ids[np.repeat(piece < 0, n)] = self.bytes[np.frombuffer(b"".join(spelled), np.uint8)]
+        data = ids.astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(word, n, len(words)))).astype(np.int64).tolist()
+        self.known.update((w, data[a:b]) for w, a, b in zip(words, [0, *ends], ends, strict=False))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text, none for a null or empty one."""
@@ -113,7 +128,8 @@ class PieceCoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text again, without the blank that encoding puts in front."""
-        return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+        spelled = self.spelled.take(pa.array(ids)).buffers()[2]
+        return str(spelled or b"", "utf-8", "replace")[1:]
 
 
 @cache

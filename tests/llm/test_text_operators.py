@@ -182,6 +182,20 @@ def test_pieces_equal_the_library():
         assert coder.decode(ids) == (text or "").replace("▁", " ")
 
 
+def test_only_pairs_beside_a_join_are_looked_up_again(monkeypatch):
+    coder = pieces.PieceCoder(tokens.tokenizer_path("piece_bpe_32k.model"))
+    find, looked_up = pieces.PieceCoder._find, []
+
+    def counted(self, *args):
+        looked_up.append(len(args[-1]))
+        return find(self, *args)
+
+    monkeypatch.setattr(pieces.PieceCoder, "_find", counted)
+    words = ["internationalisation" * 5] + [f"{a}{b}ation" for a in "abcdefghij" for b in "aeiou"]
+    coder.encode([" ".join(words)])
+    assert sum(looked_up) < 4 * sum(len(w) + 1 for w in words)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_marks_and_line_breaks_between_words(name):
     path = tokens.tokenizer_path(name)
