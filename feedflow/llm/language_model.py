@@ -13,7 +13,8 @@ Texts are then read in order. Before each word stand further bits: does it conti
 two words as some training text did, or the last word, or does it repeat this text? Each
 has log-odds that grow with how often its context occurred, shifted by gated weights which
 every text refines online as it is read. Pairs and triples of words are counted in full:
-blocks of texts send the hashes of theirs to be summed and get the sums back.
+blocks of texts send the hashes of theirs to be summed and get the sums back. Distinct words
+travel likewise, packed, and texts stay in the files they were encoded to.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
 import zstandard
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,12 +68,22 @@ def tokens_of(text: str | None) -> list[bytes]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Numbers of four bytes, equal places of them side by side, compressed."""
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+    """Numbers of one type, equal places of their bytes side by side, compressed."""
+    places = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    return zstandard.compress(np.ascontiguousarray(places.T).tobytes(), 1)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view(kind).ravel()
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
+def pack_words(words: list[bytes]) -> bytes:
+    return zstandard.compress(b" ".join(words), 3)
+
+
+def unpack_words(data: bytes) -> list[bytes]:
+    return zstandard.decompress(data).split(b" ")
 
 
 def _slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -187,7 +201,7 @@ class BitMixer:
 def encode_blocks(docs: DataFrame, learn: str = "learn") -> DataFrame:
     """One row for each block of texts: ``block``, its distinct ``words`` and how often each
     occurs where ``learn`` holds (``learned``), ``tokens`` as packed places in ``words``, and for each
-    text its ``ids``, ``sizes`` in tokens and ``uses`` (whether it is learned from)."""
+    text its ``ids``, ``sizes`` in tokens and ``uses`` (whether it is learned from). ``file`` holds it."""
     names = ["words", "learned", "tokens", "ids", "sizes", "uses"]
     kinds = [pa.list_(pa.binary()), pa.list_(pa.int64()), pa.binary(), *map(pa.list_, (pa.int64(), pa.int32(), pa.bool_()))]
 
@@ -219,14 +233,19 @@ def encode_blocks(docs: DataFrame, learn: str = "learn") -> DataFrame:
     shape = "words array<binary>, learned array<long>, tokens binary, ids array<long>, sizes array<int>, uses array<boolean>"
     path = run_dir(docs.sparkSession, "blocks")
     blocks = docs.select(F.col("doc_id").cast("long"), "text", learn).mapInArrow(encode, shape)
-    blocks.withColumn("block", F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    blocks.withColumn("block", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path).withColumn("file", F.concat(F.lit(f"{path}/"), "_metadata.file_name"))
 
 
 def _column(batch: pa.RecordBatch | pa.Table, name: str, row: int = 0) -> np.ndarray:
     return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
 
 
+def _sender(batch: pa.RecordBatch, row: int, n: int) -> list[pa.Array]:
+    """The file and the number of a block, for ``n`` rows that it sends."""
+    return [pa.repeat(batch.column(name)[row], n) for name in ("file", "block")]
+
+
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """A hash of each ``a`` followed by ``b``."""
     c = (a * _MIX) ^ (b + np.uint64(0xD6E8FEB86659FD93))
@@ -263,7 +282,7 @@ def _places(data: bytes) -> np.ndarray:
 
 def count_sequences(blocks: DataFrame, total: int) -> DataFrame:
     """How often each pair and triple of a block occurs in all texts that are learned from:
-    ``block``, ``part`` and ``counts``, for the block's hashes in order if parts are joined.
+    ``file``, ``block``, ``part`` and ``counts``, for the block's hashes in order if parts are joined.
 
     Each group sums one range of hashes. Ranges narrow as the corpus grows, and a block
     sends a hash once however often it occurs, so groups stay small.
@@ -284,11 +303,11 @@ def count_sequences(blocks: DataFrame, total: int) -> DataFrame:
                 found, at = np.unique(part, return_index=True)
                 spans = list(zip(at, [*at[1:], len(keys)], strict=True))
                 columns = [
-                    pa.array(np.full(len(found), batch.column("block")[row].as_py())), pa.array(found),
+                    *_sender(batch, row, len(found)), pa.array(found),
                     pa.array([_steps(within[a:b]) for a, b in spans], pa.binary()),
                     pa.array([pack(n[a:b]) for a, b in spans], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["block", "part", "keys", "n"])
+                yield pa.RecordBatch.from_arrays(columns, names=["file", "block", "part", "keys", "n"])
 
     def add_up(asked: pa.Table) -> pa.Table:
         n = [unpack(c, np.float32) for c in asked.column("n").to_pylist()]
@@ -296,10 +315,11 @@ def count_sequences(blocks: DataFrame, total: int) -> DataFrame:
         _, place = np.unique(keys, return_inverse=True)
         sums = np.bincount(place, np.concatenate(n))[place].astype(np.float32)
         counts = pa.array([pack(c) for c in np.split(sums, np.cumsum([len(c) for c in n])[:-1])], pa.binary())
-        return pa.table({"block": asked.column("block"), "part": asked.column("part"), "counts": counts})
+        return asked.select(["file", "block", "part"]).append_column("counts", counts)
 
-    asked = blocks.select("block", "words", "tokens", "sizes", "uses").mapInArrow(ask, "block long, part long, keys binary, n binary")
-    return asked.groupBy("part").applyInArrow(add_up, "block long, part long, counts binary")
+    asked = blocks.select("file", "block", "words", "tokens", "sizes", "uses")
+    asked = asked.mapInArrow(ask, "file string, block long, part long, keys binary, n binary")
+    return asked.groupBy("part").applyInArrow(add_up, "file string, block long, part long, counts binary")
 
 
 def read_in_order(sizes: np.ndarray, word: np.ndarray, shares: list[np.ndarray], seen: list[np.ndarray]) -> np.ndarray:
@@ -342,10 +362,68 @@ def _earlier(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
     return earlier
 
 
-def count_words(blocks: DataFrame) -> DataFrame:
-    """Each ``word`` of all blocks and ``n``, how often it occurs where texts are learned from."""
-    words = blocks.select(F.explode(F.arrays_zip("words", "learned")).alias("w")).select("w.words", "w.learned")
-    return words.groupBy(F.col("words").alias("word")).agg(F.sum("learned").alias("n")).checkpoint()
+def _dealt(words: list[bytes], parts: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """``words`` dealt out by their hashes: the parts that get some, the places of all words part
+    by part, and where each part's begin and end among those."""
+    part = (np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    found, at = np.unique(part[order], return_index=True)
+    return found, order, [*at.tolist(), len(words)]
+
+
+def word_parts(total: int) -> int:
+    """In how many groups the words of ``total`` tokens are counted; a few at least, to share the work."""
+    return min(1 << 24, total // GROUP + 8)
+
+
+def count_words(blocks: DataFrame, parts: int) -> DataFrame:
+    """The distinct ``words`` of all blocks and ``n``, how often each occurs where texts are
+    learned from, packed in one row for each ``part``.
+
+    ``total``, ``distinct``, ``once`` and ``twice`` sum up ``n``. ``asked`` says which blocks have
+    words of the part, and at which places, in the order of ``_dealt``.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words, n = batch.column("words")[row].as_py(), _column(batch, "learned", row)
+                found, order, ends = _dealt(words, parts)
+                words, n = [words[i] for i in order.tolist()], n[order]
+                columns = [
+                    *_sender(batch, row, len(found)), pa.array(found),
+                    pa.array([pack_words(words[a:b]) for a, b in pairwise(ends)], pa.binary()),
+                    pa.array([pack(n[a:b]) for a, b in pairwise(ends)], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["file", "block", "part", "words", "n"])
+
+    def add_up(sent: pa.Table) -> pa.Table:
+        sent = sent.sort_by("block")  # so that words are in one order on every run
+        n = [unpack(c, np.int64) for c in sent.column("n").to_pylist()]
+        words = pa.array([w for c in sent.column("words").to_pylist() for w in unpack_words(c)], pa.binary()).dictionary_encode()
+        at = words.indices.to_numpy()
+        sums = np.bincount(at, np.concatenate(n), len(words.dictionary)).astype(np.int64)
+        places = np.split(at, np.cumsum([len(c) for c in n])[:-1])
+        asked = [
+            {"block": b, "file": f, "places": pack(p)}
+            for f, b, p in zip(sent.column("file").to_pylist(), sent.column("block").to_pylist(), places, strict=True)
+        ]
+        row = {
+            "part": sent.column("part")[0].as_py(), "words": pack_words(words.dictionary.to_pylist()), "n": pack(sums), "asked": asked,
+            "total": int(sums.sum()), "distinct": int((sums > 0).sum()), "once": int((sums == 1).sum()), "twice": int((sums == 2).sum()),
+        }
+        return pa.Table.from_pylist([row])
+
+    sent = blocks.select("file", "block", "words", "learned").mapInArrow(ask, "file string, block long, part long, words binary, n binary")
+    asked = "array<struct<block: long, file: string, places: binary>>"
+    shape = f"part long, words binary, n binary, asked {asked}, total long, distinct long, once long, twice long"
+    return sent.groupBy("part").applyInArrow(add_up, shape).checkpoint()
+
+
+def _known(batch: pa.RecordBatch) -> Iterator[Iterator[tuple[bytes, int]]]:
+    """For each part, the words that are learned from and how often they occur."""
+    for words, n in zip(batch.column("words").to_pylist(), batch.column("n").to_pylist(), strict=True):
+        yield ((w, c) for w, c in zip(unpack_words(words), unpack(n, np.int64).tolist(), strict=True) if c)
 
 
 def fit_mixer(words: DataFrame) -> BitMixer:
@@ -353,8 +431,7 @@ def fit_mixer(words: DataFrame) -> BitMixer:
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * SLOTS)
-        rows = ((w, n) for b in batches for w, n in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
-        for held, n in _batches(rows):
+        for held, n in _batches(pair for b in batches for part in _known(b) for pair in part):
             slots, bits, shared, word = _slots(held)
             times = np.repeat(np.bincount(shared, n[word]), 8)
             counts += np.bincount((slots * 2 + bits).ravel(), np.tile(times, ORDERS), 2 * SLOTS)
@@ -370,7 +447,7 @@ def fit_mixer(words: DataFrame) -> BitMixer:
         columns = [pa.array([*sums], pa.int64()), pa.array([pack(c.astype(np.float32)) for c in sums.values()], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names=["range", "counts"])
 
-    known = words.filter("n > 0").select("word", "n")
+    known = words.select("words", "n")
     shape = "range long, counts binary"
     # the whole table has a fixed size, whatever the corpus
     table = known.mapInArrow(contexts, shape).repartition("range").mapInArrow(add_up, shape).toArrow()
@@ -382,13 +459,14 @@ def fit_mixer(words: DataFrame) -> BitMixer:
     sent = words.sparkSession.sparkContext.broadcast(counts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = BitMixer.untrained(sent.value)
-        for held, _ in _batches((w, 1) for b in batches for w in b.column(0).to_pylist()):
-            mixer.learn(held)
-        met = [np.broadcast_to(m, v.shape).ravel() for m, v in zip(mixer.met, (mixer.weights, mixer.refined), strict=True)]
-        values = np.concatenate([mixer.weights.ravel(), mixer.refined.ravel()])
-        columns = [np.arange(len(values)), np.concatenate(met), values]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["at", "met", "value"])
+        for part in (part for b in batches for part in _known(b)):
+            mixer = BitMixer.untrained(sent.value)
+            for held, _ in _batches(part):
+                mixer.learn(held)
+            met = [np.broadcast_to(m, v.shape).ravel() for m, v in zip(mixer.met, (mixer.weights, mixer.refined), strict=True)]
+            values = np.concatenate([mixer.weights.ravel(), mixer.refined.ravel()])
+            columns = [np.arange(len(values)), np.concatenate(met), values]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["at", "met", "value"])
 
     learned = known.mapInArrow(learn, "at long, met double, value double").filter("met > 0")
     # one row for each weight, whatever the corpus
@@ -409,32 +487,46 @@ def score_texts(docs: DataFrame, learn: str = "learn") -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     blocks = encode_blocks(docs, learn)
-    counted = count_words(blocks)
-    total, distinct, once, twice = counted.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), *[F.count_if(c) for c in (F.col("n") > 0, F.col("n") == 1, F.col("n") == 2)]
-    ).first()
+    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
+    n_tokens = blocks.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    parts = word_parts(n_tokens)
+    counted = count_words(blocks, parts)
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct", "once", "twice")]
+    total, distinct, once, twice = counted.agg(*sums).first()
     discount = (once + 0.5) / (once + 2 * twice + 1)
     share = (discount * distinct + 0.5) / (total + 1)
     mixer = docs.sparkSession.sparkContext.broadcast(fit_mixer(counted))
     scale = log10(total + 0.5 * (distinct + 1))
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((w, n) for b in batches for w, n in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
-        for held, n in _batches(rows):
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            words, n = unpack_words(part["words"]), unpack(part["n"], np.int64)
+            spelled = np.concatenate([mixer.value.log10(held) for held, _ in _batches((w, 1) for w in words)])
             seen = np.maximum(n - discount, 0) / (total + 1)
-            p = seen + (share if total else 1.0) * 10 ** np.maximum(mixer.value.log10(held), -290)
-            columns = [pa.array(held, pa.binary()), pa.array(n.astype(np.int64)), pa.array(p)]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "p"])
-
-    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
-        is_word = found.column("counts").is_null().to_numpy()
-        at = found.column("part").to_numpy()
-        n, p = (np.zeros(int(is_word.sum())) for _ in range(2))
-        n[at[is_word]] = found.column("n").to_numpy()[is_word]
-        p[at[is_word]] = found.column("p").to_numpy()[is_word]
-        parts = found.filter(pa.array(~is_word)).sort_by("part").column("counts").to_pylist()
+            p = np.log10(seen + (share if total else 1.0) * 10 ** np.maximum(spelled, -290)).astype(np.float32)
+            for to in part["asked"]:
+                at = unpack(to["places"], np.int32)
+                row = {"file": to["file"], "block": to["block"], "part": part["part"], "n": pack(n[at]), "p": pack(p[at])}
+                yield pa.RecordBatch.from_pylist([row])
+
+    def score(found: pa.Table) -> pa.Table:
+        """The scores of all texts in one file."""
+        files, at = fs.FileSystem.from_uri(found.column("file")[0].as_py())
+        found, names = found.sort_by("part"), ["block", "words", "tokens", "ids", "sizes", "uses"]
+        with files.open_input_file(at) as file:
+            blocks = pq.ParquetFile(file).iter_batches(1, columns=names)
+            return pa.concat_tables([score_block(b, found.filter(pc.field("block") == b.column("block")[0])) for b in blocks])
+
+    def score_block(texts: pa.RecordBatch, found: pa.Table) -> pa.Table:
+        words = texts.column("words")[0].as_py()
+        _, order, _ = _dealt(words, parts)
+        n, p = np.empty(len(words)), np.empty(len(words))
+        answers = found.filter(pc.field("n").is_valid())
+        n[order] = np.concatenate([unpack(c, np.int64) for c in answers.column("n").to_pylist()])
+        p[order] = 10 ** np.concatenate([unpack(c, np.float32) for c in answers.column("p").to_pylist()]).astype(np.float64)
+        counts = found.filter(pc.field("counts").is_valid()).column("counts").to_pylist()
         _, place = _sequences(texts)
-        pair, triple = np.split(np.concatenate([unpack(c, np.float32) for c in parts])[place].astype(np.float64), 2)
+        pair, triple = np.split(np.concatenate([unpack(c, np.float32) for c in counts])[place].astype(np.float64), 2)
         sizes, tokens = _column(texts, "sizes").astype(np.int64), unpack(texts.column("tokens")[0].as_py(), np.int32).astype(np.int64)
         first = np.cumsum(sizes) - sizes
         text = np.repeat(np.arange(len(sizes)), sizes)
@@ -452,17 +544,10 @@ def score_texts(docs: DataFrame, learn: str = "learn") -> DataFrame:
             "score": read_in_order(sizes, p[tokens], shares, seen),
         })
 
-    priced = counted.mapInArrow(price, "word binary, n long, p double")
-    places = blocks.select("block", F.posexplode("words").alias("part", "word")).join(priced, "word")
-    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
-    n_tokens = blocks.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
-    sequences = count_sequences(blocks, n_tokens)
-    found = places.select(F.col("block").alias("of"), F.col("part").cast("long"), F.lit(None).cast("binary").alias("counts"), "n", "p").union(
-        sequences.select("block", "part", "counts", F.lit(None).cast("long"), F.lit(None).cast("double"))
-    )
-    texts = blocks.select("block", "words", "tokens", "ids", "sizes", "uses")
+    priced = counted.select("part", "words", "n", "asked").mapInArrow(price, "file string, block long, part long, n binary, p binary")
+    found = count_sequences(blocks, n_tokens).unionByName(priced, allowMissingColumns=True)
     shape = "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double"
-    scored = texts.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(score, shape)
+    scored = found.groupBy("file").applyInArrow(score, shape)
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
