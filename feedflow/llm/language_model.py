@@ -60,6 +60,13 @@ GATES = 4
 SLOT_RANGE = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64(0xFFFFFFFF)
+# Characters hashed or priced at a time, so that the numbers of their bits stay in the cache.
+NEAR = 2048
+_SHIFTS = np.arange(8, dtype=np.uint64)
+_BYTES = np.arange(256, dtype=np.uint64)[:, None]
+# Of each byte its bits, the highest first, and a hash of the place of each and the bits before it.
+BITS = (_BYTES >> (np.uint64(7) - _SHIFTS) & np.uint64(1)).astype(np.int8)
+NODES = ((np.uint64(1) << _SHIFTS) | (_BYTES >> (np.uint64(8) - _SHIFTS))) * np.uint64(0xD6E8FEB86659FD93)
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -86,6 +93,29 @@ def unpack_words(data: bytes) -> list[bytes]:
     return zstandard.decompress(data).split(b" ")
 
 
+def _ascending(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of unsigned ``keys`` in ascending order, equal ones as they come, and the keys so
+    ordered. Keys are sorted with their places in the lower bits, much faster than places by keys."""
+    up = np.uint64(64 - int(keys.max(initial=0)).bit_length())
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(((keys << up) & ~low) | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():  # some differ only in bits that gave way to places
+        order = np.argsort(keys, kind="stable")
+        ordered = keys[order]
+    return order, ordered
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands first, by ascending key, and which of those every key is."""
+    order, ordered = _ascending(keys)
+    fresh = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=fresh[1:])
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(fresh) - 1
+    return order[fresh], place
+
+
 def _slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For the bits of each distinct character after a beginning that ``words`` share: its slot
     under each order, and the bit. Then for every character of ``words`` in turn: which of
@@ -98,7 +128,7 @@ def _slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     power = np.cumprod(np.full(int(sizes.max(initial=1)), _MIX | np.uint64(1)))
     run = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * power[at - start])])
     whole = run[at] - run[start]
-    _, at, shared = np.unique(_mixed(whole, data), return_index=True, return_inverse=True)
+    at, shared = _distinct(_mixed(whole, data))
     start = start[at]
     contexts, known = [], np.zeros(len(at), np.uint64)
     for order in range(1, ORDERS):
@@ -106,16 +136,16 @@ def _slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         known = known * np.uint64(257) + back
         contexts.append(known * np.uint64(8) + np.uint64(order))
     contexts.append(whole[at])
-    data = data[at]
-    shifts = np.arange(8, dtype=np.uint64)
-    nodes = (np.uint64(1) << shifts) | (data[:, None] >> (np.uint64(8) - shifts))
-    bits = (data[:, None] >> (np.uint64(7) - shifts) & np.uint64(1)).astype(np.int8)
+    data = data[at].astype(np.int64)
     slots = np.empty((ORDERS, len(data), 8), np.int32)
-    for i, c in enumerate(contexts):
-        mixed = (c[:, None] * _MIX) ^ (nodes * np.uint64(0xD6E8FEB86659FD93) + np.uint64(i))
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * _MIX
-        slots[i] = (mixed >> np.uint64(44)).astype(np.int32)
-    return slots, bits, shared, word
+    for near in (slice(i, i + NEAR) for i in range(0, len(data), NEAR)):
+        nodes = NODES[data[near]]
+        for i, c in enumerate(contexts):
+            mixed = (c[near, None] * _MIX) ^ (nodes + np.uint64(i))
+            mixed ^= mixed >> np.uint64(31)
+            mixed *= _MIX
+            slots[i, near] = mixed >> np.uint64(44)
+    return slots, BITS[data], shared, word
 
 
 def _batches(words: Iterator[tuple[bytes, int]]) -> Iterator[tuple[list[bytes], np.ndarray]]:
@@ -133,55 +163,46 @@ def _batches(words: Iterator[tuple[bytes, int]]) -> Iterator[tuple[list[bytes],
 
 @dataclass
 class BitMixer:
-    """``counts``: how often each slot was followed by 0 and by 1; ``leaning``: the log-odds
-    of 1 that follow from them, 0 for a slot without any; ``met``: how many bits each row of
+    """``leaning``: the log-odds of 1 that follow from the counts of each slot, 0 for a slot
+    without any (while learning, ``leaning_of_others``); ``met``: how many bits each row of
     ``weights`` and each cell of ``refined`` was learned from."""
 
-    counts: np.ndarray
     leaning: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
     met: tuple[np.ndarray, np.ndarray]
 
     @classmethod
-    def untrained(cls, counts: np.ndarray) -> BitMixer:
+    def untrained(cls, leaning: np.ndarray) -> BitMixer:
         grid = (np.arange(BUCKETS) - BUCKETS / 2 + 0.5) * 0.75
         refined = np.tile(1 / (1 + np.exp(-grid)), (8 * (ORDERS + 1), 1))
         weights = np.zeros((8 * (ORDERS + 1), ORDERS))
         for known in range(1, ORDERS + 1):  # trust the longest known context first
             weights[known * 8 : known * 8 + 8, known - 1] = 1.0
-        leaning = np.log((counts[1] + 0.02) / (counts[0] + 0.02)).astype(np.float32)
-        leaning[(leaning == 0) & (counts[0] > 0)] = 1e-6
-        return cls(counts, leaning, weights, refined, (np.zeros((len(weights), 1)), np.zeros(refined.shape)))
-
-    def _inputs(self, slots: np.ndarray, bits: np.ndarray, taken: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-        zeros, ones = self.counts[0][slots], self.counts[1][slots]
-        zeros = np.maximum(zeros - (1 - bits) * taken, 0)
-        ones = np.maximum(ones - bits * taken, 0)
-        known = ((zeros + ones) > 0).sum(axis=0)
-        place = np.tile(np.arange(8), len(bits) // 8)
-        return np.log((ones + 0.02) / (zeros + 0.02)), known * 8 + place
-
-    def _refine(self, mixed: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bucket = np.clip(mixed / 0.75 + BUCKETS / 2, 0, BUCKETS - 1).astype(np.int32)
-        p = 1 / (1 + np.exp(-np.clip(mixed, -18, 18)))
-        return (3 * p + self.refined[gate, bucket]) / 4, bucket
+        return cls(leaning, weights, refined, (np.zeros((len(weights), 1)), np.zeros(refined.shape)))
+
+    def _mix(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The mixture of the log-odds ``x`` of whole characters' bits, its gate and its bucket."""
+        known = (x != 0).sum(axis=0, dtype=np.uint8).astype(np.int64)
+        gate = (known.reshape(-1, 8) * 8 + np.arange(8)).ravel()
+        mixed = sum(k * w[gate] for k, w in zip(x, np.ascontiguousarray(self.weights.T), strict=True))
+        return mixed, gate, np.clip(mixed / 0.75 + BUCKETS / 2, 0, BUCKETS - 1).astype(np.int64)
 
     def learn(self, words: list[bytes]) -> None:
         """One online pass over single occurrences of ``words``, in an order that no run changes."""
         slots, bits, shared, _ = _slots(words)
         times = np.bincount(shared).astype(np.float64)
         order = np.random.default_rng(7).permutation(len(bits))
+        cells = slots * 2 + bits
         for i in range(0, len(order), STEP):
             here = order[i : i + STEP]
             bit, n = bits[here].ravel(), np.repeat(times[here], 8)
-            x, gate = self._inputs(slots[:, here].reshape(ORDERS, -1), bit, 1.0)
-            mixed = (x * self.weights[gate].T).sum(axis=0)
-            wrong = n * (bit - 1 / (1 + np.exp(-np.clip(mixed, -18, 18))))
+            x = self.leaning[cells[:, here].reshape(ORDERS, -1)]
+            mixed, gate, bucket = self._mix(x)
+            wrong = n * (bit - _chance(mixed))
             seen = np.bincount(gate, n, len(self.weights))[:, None]
             step = np.stack([np.bincount(gate, wrong * k, len(seen)) for k in x], axis=1)
             self.weights += LEARNING_RATE * step / np.maximum(seen, 1)
-            _, bucket = self._refine(mixed, gate)
             cell, size, shape = gate * BUCKETS + bucket, self.refined.size, self.refined.shape
             met, ones = np.bincount(cell, n, size).reshape(shape), np.bincount(cell, bit * n, size).reshape(shape)
             self.refined += (1 - 0.99**met) * (ones / np.maximum(met, 1) - self.refined)
@@ -191,13 +212,36 @@ class BitMixer:
     def log10(self, words: list[bytes]) -> np.ndarray:
         """Log-probability of each word with its end."""
         slots, bits, shared, word = _slots(words)
-        x, bit = self.leaning[slots.reshape(ORDERS, -1)], bits.ravel()
-        gate = (x != 0).sum(axis=0) * 8 + np.tile(np.arange(8), len(bits))
-        p, _ = self._refine((x * self.weights[gate].T).sum(axis=0), gate)
-        each = np.log10(np.where(bit == 1, p, 1 - p)).reshape(-1, 8).sum(axis=1)
+        each = np.empty(len(bits))
+        for near in (slice(i, i + NEAR) for i in range(0, len(bits), NEAR)):
+            mixed, gate, bucket = self._mix(self.leaning[slots[:, near].reshape(ORDERS, -1)])
+            p = ((3 * _chance(mixed) + self.refined[gate, bucket]) / 4).reshape(-1, 8)
+            each[near] = np.log10(np.where(bits[near] == 1, p, 1 - p).prod(axis=1))
         return np.bincount(word, each[shared], len(words))
 
 
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -18, 18)))
+
+
+def leaning_of(counts: np.ndarray) -> np.ndarray:
+    """The log-odds of 1 for each slot, given how often 0 and 1 followed it."""
+    leaning = np.log((counts[1] + 0.02) / (counts[0] + 0.02)).astype(np.float32)
+    leaning[(leaning == 0) & (counts[0] > 0)] = 1e-6
+    return leaning
+
+
+def leaning_of_others(counts: np.ndarray) -> np.ndarray:
+    """For each slot, once with 0 and once with 1 having followed it, the log-odds of 1 that follow
+    from the other times; 0 if there are none."""
+    leaning = np.empty((counts.shape[1], 2))
+    for bit in (0, 1):
+        zeros, ones = (np.maximum(c.astype(np.float64) - (bit == k), 0) for k, c in enumerate(counts))
+        x = np.log((ones + 0.02) / (zeros + 0.02))
+        leaning[:, bit] = np.where((x == 0) & (zeros > 0), 1e-300, x)
+    return leaning.ravel()
+
+
 def encode_blocks(docs: DataFrame, learn: str = "learn") -> DataFrame:
     """One row for each block of texts: ``block``, its distinct ``words`` and how often each
     occurs where ``learn`` holds (``learned``), ``tokens`` as packed places in ``words``, and for each
@@ -237,6 +281,14 @@ def encode_blocks(docs: DataFrame, learn: str = "learn") -> DataFrame:
     return docs.sparkSession.read.parquet(path).withColumn("file", F.concat(F.lit(f"{path}/"), "_metadata.file_name"))
 
 
+def _as_words(values: pa.Array) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
 def _column(batch: pa.RecordBatch | pa.Table, name: str, row: int = 0) -> np.ndarray:
     return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
 
@@ -253,10 +305,9 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return c ^ (c >> np.uint64(29))
 
 
-def _sequences(batch: pa.RecordBatch | pa.Table, row: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of a block's pairs and triples, in order, and where among them each
-    token's pair and then each token's triple is. Before a text stand two ends."""
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in batch.column("words")[row].as_py()], np.uint64)
+def _sequence_hashes(batch: pa.RecordBatch | pa.Table, row: int) -> np.ndarray:
+    """Even hashes of each token's pair and then of each token's triple. Before a text stand two ends."""
+    hashes = _hashes(_as_words(batch.column("words")[row].values))
     sizes = _column(batch, "sizes", row)
     first = np.cumsum(sizes) - sizes
     word, end = hashes[unpack(batch.column("tokens")[row].as_py(), np.int32)], np.uint64(xxhash.xxh64_intdigest(END))
@@ -265,7 +316,23 @@ def _sequences(batch: pa.RecordBatch | pa.Table, row: int = 0) -> tuple[np.ndarr
     pair = _mixed(last, word)
     before = np.roll(pair, 1)
     before[first] = _mixed(np.array([end]), np.array([end]))[0]
-    return np.unique(np.concatenate([pair, _mixed(before, word)]), return_inverse=True)
+    return np.concatenate([pair, _mixed(before, word)]) & ~np.uint64(1)
+
+
+def _sequences(batch: pa.RecordBatch | pa.Table, row: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of a block's pairs and triples, in order, and where among them each
+    token's pair and then each token's triple is."""
+    hashes = _sequence_hashes(batch, row)
+    first, place = _distinct(hashes)
+    return hashes[first], place
+
+
+def _learned_sequences(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same distinct hashes, and how often each occurs in texts that are learned from."""
+    used = np.repeat(_column(batch, "uses", row), _column(batch, "sizes", row))
+    marked = np.sort(_sequence_hashes(batch, row) | np.tile(used, 2).astype(np.uint64))
+    first = np.flatnonzero(np.diff(marked >> np.uint64(1), prepend=~np.uint64(0)))
+    return marked[first] & ~np.uint64(1), np.add.reduceat(marked & np.uint64(1), first).astype(np.float32)
 
 
 def _steps(places: np.ndarray) -> bytes:
@@ -292,9 +359,7 @@ def count_sequences(blocks: DataFrame, total: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                keys, place = _sequences(batch, row)
-                used = np.repeat(_column(batch, "uses", row), _column(batch, "sizes", row))
-                n = np.bincount(place, np.tile(used, 2), len(keys)).astype(np.float32)
+                keys, n = _learned_sequences(batch, row)
                 # a hash as a share of its whole range, times the parts: the part, and 36 bits of the place in it
                 low = (keys & LOW) * np.uint64(parts)
                 spread = (keys >> np.uint64(32)) * np.uint64(parts) + (low >> np.uint64(32))
@@ -312,7 +377,7 @@ def count_sequences(blocks: DataFrame, total: int) -> DataFrame:
     def add_up(asked: pa.Table) -> pa.Table:
         n = [unpack(c, np.float32) for c in asked.column("n").to_pylist()]
         keys = np.concatenate([_places(c) for c in asked.column("keys").to_pylist()])
-        _, place = np.unique(keys, return_inverse=True)
+        _, place = _distinct(keys)
         sums = np.bincount(place, np.concatenate(n))[place].astype(np.float32)
         counts = pa.array([pack(c) for c in np.split(sums, np.cumsum([len(c) for c in n])[:-1])], pa.binary())
         return asked.select(["file", "block", "part"]).append_column("counts", counts)
@@ -329,24 +394,24 @@ def read_in_order(sizes: np.ndarray, word: np.ndarray, shares: list[np.ndarray],
     first, longest_first = np.cumsum(sizes) - sizes, np.argsort(-sizes, kind="stable")
     descending = sizes[longest_first]
     shift, total = np.zeros((len(shares), len(sizes) * GATES)), np.zeros(len(sizes))
+    gates = [np.minimum(np.log1p(n) / 3, GATES - 1).astype(np.int8) for n in seen]
+    starts = [np.where(n > 0, a + b * np.log(np.maximum(n, 1)), -np.inf) for (a, b), n in zip(TRUST, seen, strict=True)]
     for at in range(0, int(sizes.max(initial=0)), STRETCH):
         texts = longest_first[: np.searchsorted(-descending, -at)]
         step = at + np.arange(STRETCH)
         inside = step < sizes[texts][:, None]
         place = np.where(inside, first[texts][:, None] + step, 0)
         p, bits = word[place], []
-        for k, (share, n) in enumerate(zip(shares, seen, strict=True)):
-            n = n[place]
-            gate = texts[:, None] * GATES + np.minimum(np.log1p(n) / 3, GATES - 1).astype(np.int64)
-            odds = TRUST[k][0] + TRUST[k][1] * np.log(np.maximum(n, 1)) + shift[k][gate]
-            chance = np.where(n > 0, 1 / (1 + np.exp(-odds)), 0)
+        for k, share in enumerate(shares):
+            gate = texts[:, None] * GATES + gates[k][place]
+            chance = 1 / (1 + np.exp(-(starts[k][place] + shift[k][gate])))
             drawn = chance * share[place]
             p = drawn + (1 - chance) * p
             bits.append((gate, chance, drawn / p))
         total[texts] += np.where(inside, np.log10(p), 0).sum(axis=1)
         open_ = inside.astype(np.float64)  # how likely no longer context has given the word
         for k, (gate, chance, given) in reversed(list(enumerate(bits))):
-            np.add.at(shift[k], gate, PACE * open_ * (given - chance))
+            np.add.at(shift[k], gate.ravel(), (PACE * open_ * (given - chance)).ravel())
             open_ = open_ * (1 - given)
     return total
 
@@ -354,8 +419,8 @@ def read_in_order(sizes: np.ndarray, word: np.ndarray, shares: list[np.ndarray],
 def _earlier(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
     """How often each token occurred in its text before."""
     key = text * (int(tokens.max(initial=0)) + 1) + tokens
-    order = np.argsort(key, kind="stable")
-    fresh = np.diff(key[order], prepend=-1) != 0
+    order, ordered = _ascending(key.astype(np.uint64))
+    fresh = np.diff(ordered, prepend=~np.uint64(0)) != 0
     at = np.arange(len(key))
     earlier = np.empty(len(key))
     earlier[order] = at - np.maximum.accumulate(np.where(fresh, at, 0))
@@ -365,9 +430,8 @@ def _earlier(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
 def _dealt(words: list[bytes], parts: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """``words`` dealt out by their hashes: the parts that get some, the places of all words part
     by part, and where each part's begin and end among those."""
-    part = (np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    found, at = np.unique(part[order], return_index=True)
+    order, part = _ascending(_hashes(words) % np.uint64(parts))
+    found, at = np.unique(part.astype(np.int64), return_index=True)
     return found, order, [*at.tolist(), len(words)]
 
 
@@ -387,7 +451,7 @@ def count_words(blocks: DataFrame, parts: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                words, n = batch.column("words")[row].as_py(), _column(batch, "learned", row)
+                words, n = _as_words(batch.column("words")[row].values), _column(batch, "learned", row)
                 found, order, ends = _dealt(words, parts)
                 words, n = [words[i] for i in order.tolist()], n[order]
                 columns = [
@@ -409,7 +473,7 @@ def count_words(blocks: DataFrame, parts: int) -> DataFrame:
             for f, b, p in zip(sent.column("file").to_pylist(), sent.column("block").to_pylist(), places, strict=True)
         ]
         row = {
-            "part": sent.column("part")[0].as_py(), "words": pack_words(words.dictionary.to_pylist()), "n": pack(sums), "asked": asked,
+            "part": sent.column("part")[0].as_py(), "words": pack_words(_as_words(words.dictionary)), "n": pack(sums), "asked": asked,
             "total": int(sums.sum()), "distinct": int((sums > 0).sum()), "once": int((sums == 1).sum()), "twice": int((sums == 2).sum()),
         }
         return pa.Table.from_pylist([row])
@@ -455,12 +519,13 @@ def fit_mixer(words: DataFrame) -> BitMixer:
     for at, packed in zip(table["range"].to_pylist(), table["counts"].to_pylist(), strict=True):
         counts[at] = unpack(packed, np.float32)
     counts = np.ascontiguousarray(counts.reshape(-1, 2).T)
-    start = BitMixer.untrained(counts)
+    start = BitMixer.untrained(leaning_of(counts))
     sent = words.sparkSession.sparkContext.broadcast(counts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        others = leaning_of_others(sent.value)
         for part in (part for b in batches for part in _known(b)):
-            mixer = BitMixer.untrained(sent.value)
+            mixer = BitMixer.untrained(others)
             for held, _ in _batches(part):
                 mixer.learn(held)
             met = [np.broadcast_to(m, v.shape).ravel() for m, v in zip(mixer.met, (mixer.weights, mixer.refined), strict=True)]
@@ -475,7 +540,7 @@ def fit_mixer(words: DataFrame) -> BitMixer:
     values, met = np.concatenate([start.weights.ravel(), start.refined.ravel()]), np.zeros(start.weights.size + start.refined.size)
     values[learned["at"].to_numpy()], met[learned["at"].to_numpy()] = learned["value"].to_numpy(), learned["met"].to_numpy()
     shaped = lambda v: (v[: start.weights.size].reshape(start.weights.shape), v[start.weights.size :].reshape(start.refined.shape))
-    return BitMixer(counts, start.leaning, *shaped(values), shaped(met))
+    return BitMixer(start.leaning, *shaped(values), shaped(met))
 
 
 def score_texts(docs: DataFrame, learn: str = "learn") -> DataFrame:
@@ -518,7 +583,7 @@ def score_texts(docs: DataFrame, learn: str = "learn") -> DataFrame:
             return pa.concat_tables([score_block(b, found.filter(pc.field("block") == b.column("block")[0])) for b in blocks])
 
     def score_block(texts: pa.RecordBatch, found: pa.Table) -> pa.Table:
-        words = texts.column("words")[0].as_py()
+        words = _as_words(texts.column("words")[0].values)
         _, order, _ = _dealt(words, parts)
         n, p = np.empty(len(words)), np.empty(len(words))
         answers = found.filter(pc.field("n").is_valid())
